@@ -6,13 +6,10 @@ values gathered in one place.
 
 from __future__ import annotations
 
-import sys
-
 from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,8 +18,6 @@ from biorecords.interpret.taxonomy import species_key
 from biorecords.plans import common as C
 from biorecords.plans import loads as L
 
-# Task-side functions here are shipped with the job rather than imported on executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 # HLL sketch sizes (log2 of buckets): relative standard error about 1.6% and 0.4%.
