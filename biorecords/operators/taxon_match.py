@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from biorecords.functions.text import WS_CLASS, clean
+from biorecords.session import materialize
 
 CLASSIFICATION_RANKS = ("kingdom", "phylum", "class", "order", "family", "genus")
 TIER_NAMES = {1: "EXACT", 2: "FUZZY", 3: "HIGHER_RANK"}
@@ -69,6 +70,8 @@ def match_forms(forms: DataFrame, taxa: DataFrame, max_distance: int = 1, form_c
     """
     f = forms.select(F.col(form_col).alias("_form")).where(F.col("_form").isNotNull()).distinct()
     f = f.withColumns({"_genus": _first_word(F.col("_form")), "_binomial": F.col("_form").contains(" ")})
+    # Every tier reads the distinct forms; store them once rather than recompute them per tier.
+    f = materialize(f)
     species = taxa.where(F.col("rank") == "SPECIES").select(
         F.col("taxonKey").alias("_key"),
         F.col("canonicalName").alias("_name"),
