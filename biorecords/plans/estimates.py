@@ -80,7 +80,7 @@ def stratified_sample(docs: DataFrame, stratum: str, per_stratum: int, seed: int
     pending = sizes
     for _ in range(max_rounds):
         thresholds = pending.withColumn("_t", F.least(F.lit(1.0), F.lit(factor * per_stratum) / F.col("_m")))
-        cand = keyed.join(F.broadcast(thresholds), stratum).where(F.col("_u") < F.col("_t"))
+        cand = keyed.join(thresholds, stratum).where(F.col("_u") < F.col("_t"))
         picked = cand.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= per_stratum)
         got = picked.groupBy(stratum).agg(F.count(F.lit(1)).alias("_g"))
         full = thresholds.join(got, stratum, "left").where(
