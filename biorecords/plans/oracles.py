@@ -14,6 +14,20 @@ SELECT * FROM occurrence_raw
 WHERE id IN (SELECT id FROM occurrence_raw WHERE {_VALID} GROUP BY id HAVING count(*) = 1)
 """
 
+# Ids whose copies agree on every column but the landing time keep one row, landed earliest.
+DEDUP_DROP_CONFLICTS = f"""
+WITH v AS (SELECT * FROM occurrence_raw WHERE {_VALID}),
+agree AS (
+  SELECT id FROM v GROUP BY id
+  HAVING count(DISTINCT struct_pack(dataset_key, basisOfRecord, sex, lifeStage, establishmentMeans, typeStatus,
+    individualCount, eventDate, "year", "month", "day", dateIdentified, modified, decimalLatitude, decimalLongitude,
+    countryCode, country, minimumElevationInMeters, maximumElevationInMeters, minimumDepthInMeters,
+    maximumDepthInMeters, coordinateUncertaintyInMeters, scientificName, associatedMedia, occurrenceRemarks)) = 1
+)
+SELECT * EXCLUDE (ingested_at), min(ingested_at) AS ingested_at
+FROM v WHERE id IN (SELECT id FROM agree) GROUP BY ALL
+"""
+
 ORPHAN_EXTENSION_ROWS = """
 SELECT 'measurement' AS extension, coreid, count(*) AS rows FROM measurement_raw
 WHERE coreid NOT IN (SELECT id FROM occurrence_raw WHERE id IS NOT NULL) GROUP BY coreid
@@ -28,5 +42,6 @@ SELECT dataset_key, count(*) AS rows FROM occurrence_raw GROUP BY dataset_key
 
 ORACLES = {
     "dedup_drop_all": DEDUP_DROP_ALL,
+    "dedup_drop_conflicts": DEDUP_DROP_CONFLICTS,
     "orphan_extension_rows": ORPHAN_EXTENSION_ROWS,
 }
