@@ -106,7 +106,7 @@ def _links(size: int, percent: int):
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """`(doc_id, text_hash, n_shingles, component_id, kept)` for each row of `docs`.
+    """`(doc_id, text_hash, n_shingles, component_id, chosen, kept)` for each row of `docs`.
 
     Two documents are linked if their sets of `size`-word shingles (ASCII letters in lower case) share at least
     `percent` per cent of their union; linked documents form a component, named by its smallest doc_id, and
@@ -115,7 +115,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: s
 
     A text of fewer than `size` words has one shingle, its whole sequence. Null and empty texts have none and
     are linked with nothing. Rows without doc_id are linked like others but name no component; where no row of
-    a component has one, `component_id` is null and the rows are kept.
+    a component has one, `component_id` is null and the rows are kept. `chosen` marks one text of each component,
+    also where several rows share the smallest doc_id.
     """
     id_type = docs.schema[doc_id].dataType.simpleString()
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_hash"))
@@ -153,7 +154,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: s
 
     labelled = filled.select("doc_id", "text_hash", "n_shingles", "node").join(groups, "node", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "node"))
-    names = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    whole = labelled.join(names, "component").select("doc_id", "text_hash", "n_shingles", "component_id")
-    empty = features.where("n_shingles = 0").select("doc_id", "text_hash", "n_shingles", F.col("doc_id").alias("component_id"))
+    head = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    names = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.min(head).alias("head"))
+    columns = ["doc_id", "text_hash", "n_shingles", "component_id", "chosen"]
+    whole = labelled.join(names, "component").withColumn("chosen", head.eqNullSafe(F.col("head"))).select(columns)
+    empty = features.where("n_shingles = 0").withColumns({"component_id": F.col("doc_id"), "chosen": F.lit(True)}).select(columns)
     return whole.union(empty).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull()))

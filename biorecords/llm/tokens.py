@@ -29,7 +29,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _U(31))
 
 
-_BYTES = mix(np.arange(1, 257, dtype=_U) * _U(_BASE))
+BYTES = mix(np.arange(1, 257, dtype=_U) * _U(_BASE))
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -75,16 +75,21 @@ class Words:
         return np.diff(self.bounds)
 
     def hashes(self) -> np.ndarray:
-        return Runs(_BYTES[self.data]).hashes(self.start, self.stop)
+        return Runs(BYTES[self.data]).hashes(self.start, self.stop)
 
 
-def words(texts: pa.Array, inside: np.ndarray = NOT_SPACE, lower: bool = False) -> Words:
-    """Maximal runs of `inside` bytes in each text; a null text has none."""
+def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All texts as one byte array, and where each begins and ends in it; a null text is empty."""
     texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
     _, offsets, values = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
     data = np.frombuffer(values if values is not None else b"", np.uint8)[offsets[0] : offsets[-1]]
-    offsets = offsets - offsets[0]
+    return data, offsets - offsets[0]
+
+
+def words(texts: pa.Array, inside: np.ndarray = NOT_SPACE, lower: bool = False) -> Words:
+    """Maximal runs of `inside` bytes in each text; a null text has none."""
+    data, offsets = raw_bytes(texts)
     if lower:
         data = _LOWER[data]
     within = np.zeros(len(data) + 2, bool)
