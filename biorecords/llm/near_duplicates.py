@@ -127,8 +127,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: s
     filled = features.where("n_shingles > 0")
 
     # One document stands for each distinct set.
-    chosen = filled.groupBy("node").agg(F.min(F.struct("text_hash", "n_shingles", "bands")).alias("s")).select("node", "s.*")
-    members = chosen.select("node", "text_hash", "n_shingles", F.posexplode("bands").alias("band", "hash"))
+    chosen = filled.groupBy("node").agg(F.min(F.struct("doc_id", "text_hash", "n_shingles", "bands")).alias("s")).select("node", "s.*")
+    members = chosen.select("node", "doc_id", "text_hash", "n_shingles", F.posexplode("bands").alias("band", "hash"))
     members = members.withColumn("bucket", F.xxhash64("band", "hash"))
     # Buckets with the same members need one comparison only.
     buckets = members.groupBy("bucket").agg(
@@ -136,20 +136,19 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: s
     )
     buckets = buckets.where("n > 1").groupBy("n", "who").agg(F.min("bucket").alias("bucket"), F.first("shingles").alias("shingles"))
     buckets = buckets.select("bucket", F.ceil(F.col("shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    members = stored(members.join(buckets, "bucket").select("node", "text_hash", "bucket", "blocks"), "buckets")
+    members = stored(members.join(buckets, "bucket").select("node", "doc_id", "text_hash", "bucket", "blocks"), "buckets")
 
     # Each row goes to all pairs of blocks that hold its own, so every two members of a bucket meet once.
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     members = members.withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
     members = members.select(
-        "node", "text_hash",
+        "node", F.col("doc_id").alias("member"), F.col("text_hash").alias("member_text"),
         F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("block"),
         F.when(F.col("own") == F.col("other"), 3).when(F.col("own") < F.col("other"), 1).otherwise(2).alias("side"),
     )
-    wanted = members.select("text_hash").distinct()
-    texts = stored(docs.join(wanted, "text_hash", "left_semi").groupBy("text_hash").agg(F.first("text").alias("text")), "compared")
-    placed = members.join(texts, "text_hash").select("block", "side", "node", "text")
-    links = placed.repartition("block").sortWithinPartitions("block").mapInArrow(_links(size, percent), "a long, b long")
+    same = F.col("doc_id").eqNullSafe(F.col("member")) & (F.col("text_hash") == F.col("member_text"))
+    placed = members.join(docs, same).select("block", "side", "node", "text").repartition("block").sortWithinPartitions("block")
+    links = stored(placed.mapInArrow(_links(size, percent), "a long, b long"), "links")
     groups = connected_components(links)
 
     labelled = filled.select("doc_id", "text_hash", "n_shingles", "node").join(groups, "node", "left")
