@@ -11,6 +11,7 @@ import math
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ WORD_BYTES = 48
 # Words that are counted together before rare ones are left out.
 COUNTED_WORDS = 4_000_000
 # Words whose pieces a task remembers.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 
 @dataclass
@@ -42,10 +43,16 @@ class PieceModel:
     byte_cost: int
     texts: list[bytes]
 
-    @property
+    @cached_property
     def longest(self) -> int:
         return max(map(len, self.costs))
 
+    @cached_property
+    def edges(self) -> dict[str, tuple[tuple[int, ...], float]]:
+        """Ids and cost of each piece, and endless cost for beginnings of pieces that are none themselves."""
+        begun = {p[:k]: ((), math.inf) for p in self.costs for k in range(1, len(p))}
+        return begun | {p: ((i,), c) for p, (i, c) in self.costs.items()}
+
 
 def read_pieces(path: str | None = None) -> PieceModel:
     """Read a SentencePiece model file; by default `piece_bpe_32k.model` in the folder TOKENIZER_DIR.
@@ -71,22 +78,25 @@ def read_pieces(path: str | None = None) -> PieceModel:
     return PieceModel(costs, model.piece_to_id("<0x00>"), max(c for _, c in costs.values()) + 10_000, texts)
 
 
-def cheapest(word: str, model: PieceModel, longest: int) -> list[int]:
+def cheapest(word: str, model: PieceModel) -> list[int]:
     """The pieces of one word with the lowest sum of costs; among equals, with the longest last piece."""
-    cost, back = [0], [(0, ())]
-    for stop in range(1, len(word) + 1):
-        best = None
-        for start in range(max(0, stop - longest), stop):
-            edge = model.costs.get(word[start:stop])
-            if edge and (best is None or cost[start] + edge[1] < best):
-                best, came = cost[start] + edge[1], (start, edge[:1])
-        if word[stop - 1] not in model.costs:
-            spelled = tuple(model.bytes_first + b for b in word[stop - 1].encode())
-            if best is None or cost[-1] + model.byte_cost * len(spelled) < best:
-                best, came = cost[-1] + model.byte_cost * len(spelled), (stop - 1, spelled)
-        cost.append(best)
-        back.append(came)
-    out, at = [], len(word)
+    edges, n = model.edges, len(word)
+    cost, back = [0] + [math.inf] * n, [(0, ())] * (n + 1)
+    for start in range(n):
+        so_far = cost[start]
+        for stop in range(start + 1, n + 1):
+            edge = edges.get(word[start:stop])
+            if edge is None:
+                break
+            if so_far + edge[1] < cost[stop]:
+                cost[stop] = so_far + edge[1]
+                back[stop] = start, edge[0]
+        if word[start] not in model.costs:
+            spelled = word[start].encode()
+            if so_far + model.byte_cost * len(spelled) < cost[start + 1]:
+                cost[start + 1] = so_far + model.byte_cost * len(spelled)
+                back[start + 1] = start, tuple(model.bytes_first + b for b in spelled)
+    out, at = [], n
     while at:
         at, ids = back[at]
         out.append(ids)
@@ -179,7 +189,7 @@ class Encoder:
 
     def __init__(self, model: PieceModel, words: pa.Array, ids: pa.ListArray):
         data, offsets = raw_bytes(words)
-        self.model, self.longest = model, model.longest
+        self.model = model
         self.known = Lookup(Runs(BYTES[data]).hashes(offsets[:-1], offsets[1:]))
         self.ids = ids.flatten().to_numpy()
         self.size = np.diff(ids.offsets.to_numpy()).astype(np.int64)
@@ -193,7 +203,7 @@ class Encoder:
         for a, b, h in zip(start.tolist(), stop.tolist(), hashes.tolist()):
             ids = self.remembered.get(h)
             if ids is None:
-                ids = self.remembered[h] = cheapest(body[a:b].decode(), self.model, self.longest)
+                ids = self.remembered[h] = cheapest(body[a:b].decode(), self.model)
             out.append(ids)
         return out
 

@@ -102,11 +102,11 @@ def test_pieces_round_trip_and_table_equals_fold(spark):
             assert r.ids is None and r.back is None
             continue
         assert r.back == r.text
-        want = [i for w in re.findall(r"\n| [^ \n]*|[^ \n]+", " " + r.text if r.text else "") for i in pieces.cheapest(w, model, model.longest)]
+        want = [i for w in re.findall(r"\n| [^ \n]*|[^ \n]+", " " + r.text if r.text else "") for i in pieces.cheapest(w, model)]
         assert r.ids == want
     words = spark.createDataFrame([(w,) for w in [" the", " Straße", "\n", " 🙂x", " aaaaaaaaaaaaaaaaaaaaaaaa"]], "word string")
     for r in pieces.encode_words(words, model).collect():
-        assert r.ids == pieces.cheapest(r.word, model, model.longest)
+        assert r.ids == pieces.cheapest(r.word, model)
     nothing = pieces.fit_encoder(df.limit(0), model)
     assert df.select(pieces.encode(spark, nothing).alias("ids")).where("ids IS NOT NULL").count() == len(texts) - 1
 
