@@ -152,8 +152,9 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """`(word, ids)` for each distinct `word`: the cheapest path through the lattice of its pieces."""
     spark = words.sparkSession
     rows = [(p, [i], c) for p, (i, c) in model.costs.items()]
-    table = spark.createDataFrame(rows, "piece string, ids array<int>, cost long")
-    words = words.select("word", F.length("word").alias("n")).where("n > 0")
+    # The table is as large as the model file, whatever the corpus. Words stay in one place from here on.
+    table = F.broadcast(spark.createDataFrame(rows, "piece string, ids array<int>, cost long"))
+    words = words.select("word", F.length("word").alias("n")).where("n > 0").repartition("word")
     spans = words.select("word", "n", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("start")).select(
         "word", "n", "start", F.explode(F.sequence(F.col("start") + 1, F.least("n", F.col("start") + model.longest))).alias("stop")
     )
