@@ -14,8 +14,6 @@ LOCATION_TYPE = (
     "uncertaintyMeters:double,issues:array<string>>"
 )
 
-# Geocoded distinct points are joined by broadcast while there are at most this many.
-MAX_BROADCAST_POINTS = 2_000_000
 # Country codes and names are a bounded lookup; refuse to inline more than this.
 MAX_COUNTRY_KEYS = 100_000
 
@@ -55,7 +53,7 @@ def _range_term(lo_raw: Column, hi_raw: Column):
     return value, bad
 
 
-def interpret_location(df: DataFrame, countries: DataFrame, id_col: str = "id", keep_geocoded: bool = False,
+def interpret_location(df: DataFrame, countries: DataFrame, keep_geocoded: bool = False,
                        cell: float = DEFAULT_CELL_DEGREES) -> DataFrame:
     """Add a `location` struct column.
 
@@ -70,8 +68,7 @@ def interpret_location(df: DataFrame, countries: DataFrame, id_col: str = "id",
     midpoint of their minimum and maximum, uncertainty must be positive.
 
     Geocoding runs once per distinct point against the polygon index and is
-    stored in the checkpoint folder; while small it is broadcast back to the
-    records, else joined through the narrow `(id, latitude, longitude)` projection.
+    stored in the checkpoint folder and joined back by point.
     With `keep_geocoded` the derived code is also kept as `geocodedCountry`.
     """
     cols = df.columns
@@ -135,11 +132,7 @@ def interpret_location(df: DataFrame, countries: DataFrame, id_col: str = "id",
     geo_ok = F.col("_lat").isNotNull() & ~zero
     points = staged.where(geo_ok).select("_lat", "_lon").distinct()
     found = materialize(geocode(points, countries, "_lat", "_lon", ["_lat", "_lon"], out="_geocoded", cell=cell))
-    if found.count() <= MAX_BROADCAST_POINTS:
-        joined = staged.join(F.broadcast(found), ["_lat", "_lon"], "left")
-    else:
-        per_id = staged.where(geo_ok).select(id_col, "_lat", "_lon").join(found, ["_lat", "_lon"])
-        joined = staged.join(per_id.select(id_col, "_geocoded"), id_col, "left")
+    joined = staged.join(found, ["_lat", "_lon"], "left")
     stated, geo = F.col("_stated"), F.col("_geocoded")
     location = F.struct(
         F.col("_lat").alias("latitude"),

@@ -84,7 +84,8 @@ def with_multimedia(df: DataFrame, name: str = "multimedia") -> DataFrame:
             F.lit(None).cast("string"),
         ),
     )
-    candidates = F.filter(F.concat(ext, core_links), lambda c: c["identifier"].isNotNull())
+    # Empty pieces of the core term are no links; an extension row without a link is an invalid one.
+    candidates = F.concat(ext, F.filter(core_links, lambda c: c["identifier"].isNotNull()))
     staged = df.withColumn("_mm_cand", candidates)
     valid = F.filter(F.col("_mm_cand"), lambda c: c["identifier"].rlike(_VALID_URL))
     formatted = F.transform(

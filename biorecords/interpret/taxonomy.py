@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from biorecords.functions.text import col_or_null, issues_of
 from biorecords.operators.taxon_match import match_forms, with_canonical_form
+from biorecords.session import materialize
 
 TAXON_TYPE = (
     "struct<taxonKey:bigint,acceptedKey:bigint,canonicalName:string,rank:string,matchType:string,"
@@ -37,10 +38,6 @@ def taxon_lookup(df: DataFrame, taxa: DataFrame, max_distance: int = 1) -> DataF
     )
 
 
-# The per-name match table is joined by broadcast while it has at most this many rows.
-MAX_BROADCAST_FORMS = 1_000_000
-
-
 def taxon_struct(m, has_name):
     return F.struct(
         m["taxonKey"].alias("taxonKey"),
@@ -48,9 +45,9 @@ def taxon_struct(m, has_name):
         m["matchedName"].alias("canonicalName"),
         m["rank"].alias("rank"),
         F.when(has_name, m["matchType"]).alias("matchType"),
-        F.coalesce(m["classification"], F.array().cast("array<struct<rank:string,name:string>>")).alias(
-            "classification"
-        ),
+        F.when(
+            has_name, F.coalesce(m["classification"], F.array().cast("array<struct<rank:string,name:string>>"))
+        ).alias("classification"),
         issues_of(
             F.when(
                 has_name & (m["matchType"] != "EXACT"), F.array(F.concat(F.lit("TAXON_MATCH_"), m["matchType"]))
@@ -59,7 +56,7 @@ def taxon_struct(m, has_name):
     )
 
 
-def interpret_taxonomy(df: DataFrame, taxa: DataFrame, id_col: str = "id", max_distance: int = 1) -> DataFrame:
+def interpret_taxonomy(df: DataFrame, taxa: DataFrame, max_distance: int = 1) -> DataFrame:
     """Add a `taxon` struct column.
 
     The canonical form of `scientificName` is matched by exact, fuzzy and genus
@@ -67,22 +64,10 @@ def interpret_taxonomy(df: DataFrame, taxa: DataFrame, id_col: str = "id", max_d
     accepted row's. Anything but EXACT adds `TAXON_MATCH_<matchType>`; a missing
     name leaves every field NULL and adds no issue.
 
-    The matches of the distinct names are computed once and stored in the
-    checkpoint folder. While that table is small it is broadcast to the
-    records, so they keep their partitioning; a larger one is joined through
-    the narrow `(id, form)` projection, so wide records are never shuffled by name.
+    The matches of the distinct names are computed once, stored in the
+    checkpoint folder and joined back by name.
     """
-    from biorecords.session import materialize
-
     lookup = materialize(taxon_lookup(df, taxa, max_distance))
     staged = with_canonical_form(df.withColumn("_name", col_or_null("scientificName", df.columns)), "_name", "_form")
-    if lookup.count() <= MAX_BROADCAST_FORMS:
-        joined = staged.join(F.broadcast(lookup), "_form", "left")
-        out = joined.withColumn("taxon", taxon_struct(F.col("_match"), F.col("_form").isNotNull()))
-        return out.drop("_form", "_match", "_name")
-    names = staged.select(id_col, "_form")
-    per_id = names.join(lookup, "_form", "left")
-    aspect = per_id.select(
-        F.col(id_col).alias("_tid"), taxon_struct(F.col("_match"), F.col("_form").isNotNull()).alias("taxon")
-    )
-    return df.join(aspect, df[id_col] == aspect["_tid"], "left").drop("_tid")
+    joined = staged.join(lookup, "_form", "left")
+    return joined.withColumn("taxon", taxon_struct(F.col("_match"), F.col("_form").isNotNull())).drop("_form", "_match", "_name")

@@ -4,8 +4,8 @@ Points are binned into cells whose side equals the link distance. Two points
 in one cell are always linked, so a cell is one node of the graph. Cells link
 when some pair across them is within the distance: for side neighbours that
 follows from the cells' coordinate extremes; for corner neighbours the cells'
-distinct points are compared. Components are found by min-label propagation
-over the cell graph, storing labels in the checkpoint folder each round.
+distinct points are compared. Linked cells are then joined into connected
+components, in about as many steps as the logarithm of a chain's length.
 """
 
 from __future__ import annotations
@@ -13,10 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from biorecords.operators.components import connected_components
 from biorecords.session import materialize
 
-MAX_ROUNDS = 1000
-
 
 def _cell(v: Column, step: float) -> Column:
     return F.floor(v / F.lit(step)).cast("long")
@@ -76,20 +75,12 @@ def cluster_points(points: DataFrame, keys: list[str], lat: str, lon: str, dista
     e = edges[0]
     for x in edges[1:]:
         e = e.unionByName(x)
-    both = e.unionByName(
-        e.select(*keys, F.col("_bx").alias("_ax"), F.col("_by").alias("_ay"),
-                 F.col("_ax").alias("_bx"), F.col("_ay").alias("_by"))
-    )
-    graph = materialize(both.distinct())
-    labels = cells.select(*cell_key, "_label")
-    src = [*keys, F.col("_ax").alias("_cx"), F.col("_ay").alias("_cy")]
-    for _ in range(MAX_ROUNDS):
-        lab_b = labels.select(*keys, F.col("_cx").alias("_bx"), F.col("_cy").alias("_by"), F.col("_label").alias("_nl"))
-        offered = graph.join(lab_b, [*keys, "_bx", "_by"]).select(*src, "_nl")
-        best = offered.groupBy(*cell_key).agg(F.min("_nl").alias("_nl"))
-        step = labels.join(best, cell_key, "left")
-        changed = step.where(F.col("_nl") < F.col("_label")).limit(1).count() > 0
-        labels = materialize(step.select(*cell_key, F.least("_label", F.coalesce("_nl", "_label")).alias("_label")))
-        if not changed:
-            break
+    # A cell is named by its least id.
+    for end in ("a", "b"):
+        place = [F.col("_cx").alias(f"_{end}x"), F.col("_cy").alias(f"_{end}y")]
+        named = cells.select(*keys, *place, F.col("_label").alias(f"_{end}"))
+        e = e.join(named, [*keys, f"_{end}x", f"_{end}y"])
+    groups = connected_components(e, "_a", "_b").select(F.col("node").alias("_label"), "component")
+    labels = cells.select(*cell_key, "_label").join(groups, "_label", "left")
+    labels = labels.select(*cell_key, F.coalesce("component", "_label").alias("_label"))
     return pts.join(labels, cell_key).select(id_col, F.col("_label").alias("cluster_id"))

@@ -2,8 +2,8 @@
 
 Each walk advances every unfinished row one link per round with a join against
 the backbone; finished rows leave the frontier, and the frontier is stored in
-the checkpoint folder every round so the plan stays small. Rounds are bounded
-by the longest chain, not by the table size.
+the checkpoint folder every round so the plan stays small. Every walk ends, as
+rows that were seen before stop it; the longest chain sets the number of rounds.
 """
 
 from __future__ import annotations
@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from biorecords.session import materialize
 
-MAX_ROUNDS = 1000
-
 
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
@@ -40,18 +38,16 @@ def resolve_synonyms(taxa: DataFrame) -> DataFrame:
         )
     )
     done = []
-    for _ in range(MAX_ROUNDS):
-        if frontier.isEmpty():
-            break
+    while not frontier.isEmpty():
         j = frontier.join(links, frontier["_cur"] == links["_k"], "left")
         absent = F.col("_k").isNull()
-        resolved = ~absent & F.col("_next").isNull()
+        revisit = F.array_contains("_seen", F.col("_cur"))
+        resolved = ~absent & ~revisit & F.col("_next").isNull()
         seen = F.array_append(F.col("_seen"), F.col("_cur"))
-        revisit = ~absent & F.col("_next").isNotNull() & F.array_contains(seen, F.col("_next"))
         finished = j.where(absent | resolved | revisit).select(
             "taxonKey",
             F.when(resolved, F.col("_cur")).alias("resolvedKey"),
-            F.when(revisit, F.col("steps") + 1).otherwise(F.col("steps")).alias("steps"),
+            "steps",
             revisit.alias("cyclic"),
             absent.alias("broken"),
         )
@@ -83,9 +79,7 @@ def lineages(taxa: DataFrame) -> DataFrame:
         taxa.select("taxonKey", F.col("parentKey").alias("_cur"), F.array("taxonKey").alias("lineage"))
     )
     done = []
-    for _ in range(MAX_ROUNDS):
-        if frontier.isEmpty():
-            break
+    while not frontier.isEmpty():
         stop_now = frontier.where(F.col("_cur").isNull()).select("taxonKey", "lineage", F.lit(False).alias("cyclic"))
         moving = frontier.where(F.col("_cur").isNotNull())
         j = moving.join(parents, moving["_cur"] == parents["_k"], "left")

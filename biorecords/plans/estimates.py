@@ -62,23 +62,23 @@ def _unit_interval(seed: int, key: F.Column) -> F.Column:
     return (F.abs(h % F.lit(1 << 53)) / F.lit(float(1 << 53))).alias("_u")
 
 
-def stratified_sample(docs: DataFrame, stratum: str, per_stratum: int, seed: int, oversample: float = 3.0,
-                      max_rounds: int = 8) -> DataFrame:
+def stratified_sample(docs: DataFrame, stratum: str, per_stratum: int, seed: int, oversample: float = 3.0) -> DataFrame:
     """Exactly `min(per_stratum, m)` rows per stratum of `m` rows, each equally likely, reproducible by seed.
 
     Every row gets a pseudo-random key in [0, 1) from the seed and its id; the
     sample is the `per_stratum` smallest keys of each stratum. Rather than
     sorting whole strata, rows below a per-stratum key threshold (sized from
     the stratum's count so that it holds a few times `per_stratum` rows) are
-    ranked; strata that came up short are retried with a larger threshold.
+    ranked; strata that came up short are retried with a larger threshold, in the
+    end with all their rows. Rows without a stratum are not sampled.
     """
-    keyed = docs.withColumn("_u", _unit_interval(seed, F.col("id")))
+    keyed = docs.where(F.col(stratum).isNotNull()).withColumn("_u", _unit_interval(seed, F.col("id")))
     sizes = keyed.groupBy(stratum).agg(F.count(F.lit(1)).alias("_m"))
     w = Window.partitionBy(stratum).orderBy("_u", "id")
     factor = oversample
     result = None
     pending = sizes
-    for _ in range(max_rounds):
+    while True:
         thresholds = pending.withColumn("_t", F.least(F.lit(1.0), F.lit(factor * per_stratum) / F.col("_m")))
         cand = keyed.join(thresholds, stratum).where(F.col("_u") < F.col("_t"))
         picked = cand.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= per_stratum)
