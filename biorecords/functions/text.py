@@ -6,7 +6,9 @@ inside whole-stage code generation; nothing runs row by row in Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters treated as white space when trimming published values: the ASCII
@@ -26,6 +28,12 @@ def col_or_null(name: str, columns) -> Column:
     return F.col(f"`{name}`") if name in columns else F.lit(None).cast("string")
 
 
+def extension_terms(df: DataFrame, name: str) -> Callable[[Column, str], Column]:
+    """Reads a term of a row nested in column `name`; a term that the extension lacks is NULL."""
+    present = df.schema[name].dataType.elementType.names
+    return lambda row, term: row[term] if term in present else F.lit(None).cast("string")
+
+
 def strip(c: Column) -> Column:
     """Remove surrounding white space, including no-break and other Unicode spaces."""
     return F.regexp_replace(c, _TRIM, "")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biorecords.functions.dates import parse_span
-from biorecords.functions.text import clean, issue_if, issues_of, real_of
+from biorecords.functions.text import clean, extension_terms, issue_if, issues_of, real_of
 
 MEASUREMENT_TYPE = (
     "struct<items:array<struct<type:string,value:string,unit:string,numericValue:double,determinedDate:date>>,"
@@ -18,13 +18,14 @@ def with_measurement(df: DataFrame, name: str = "measurement") -> DataFrame:
     """Add the measurement aspect struct from the nested `ext_measurement` rows."""
     if "ext_measurement" not in df.columns:
         raise ValueError("interpret_measurement needs an ext_measurement column; attach the extension first")
+    term = extension_terms(df, "ext_measurement")
     cleaned = F.transform(
         F.col("ext_measurement"),
         lambda r: F.struct(
-            clean(r["measurementType"]).alias("type"),
-            clean(r["measurementValue"]).alias("value"),
-            clean(r["measurementUnit"]).alias("unit"),
-            clean(r["measurementDeterminedDate"]).alias("date"),
+            clean(term(r, "measurementType")).alias("type"),
+            clean(term(r, "measurementValue")).alias("value"),
+            clean(term(r, "measurementUnit")).alias("unit"),
+            clean(term(r, "measurementDeterminedDate")).alias("date"),
         ),
     )
     staged = df.withColumn("_me_clean", cleaned)

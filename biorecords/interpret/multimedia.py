@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from biorecords.functions.text import clean, col_or_null, issue_if, issues_of, strip
+from biorecords.functions.text import clean, col_or_null, extension_terms, issue_if, issues_of, strip
 
 MULTIMEDIA_TYPE = (
     "struct<items:array<struct<identifier:string,type:string,format:string,title:string,license:string>>,"
@@ -69,9 +69,10 @@ def with_multimedia(df: DataFrame, name: str = "multimedia") -> DataFrame:
     """Add the multimedia aspect struct, staged so the sorted items are built once."""
     columns = df.columns
     if "ext_multimedia" in columns:
+        term = extension_terms(df, "ext_multimedia")
         ext = F.transform(
             F.col("ext_multimedia"),
-            lambda r: _candidate(clean(r["identifier"]), clean(r["format"]), clean(r["title"]), clean(r["license"])),
+            lambda r: _candidate(*[clean(term(r, t)) for t in ("identifier", "format", "title", "license")]),
         )
     else:
         ext = F.array().cast("array<struct<identifier:string,format:string,title:string,license:string>>")

@@ -26,14 +26,14 @@ def taxon_lineage(spark: SparkSession, base: str) -> DataFrame:
 
 
 def taxon_subtree_counts(spark: SparkSession, base: str) -> DataFrame:
-    d = C.with_taxon(spark, base, C.records(spark, base))
+    d = C.with_taxon(spark, base, C.records_for(spark, base, "taxon"))
     attached = C.narrow(d, F.col("taxon.acceptedKey").alias("acceptedKey"))
     return subtree_counts(C.table(spark, base, T.TAXA), attached)
 
 
 def duplicate_occurrence_clusters(spark: SparkSession, base: str) -> DataFrame:
     """Records in clusters of two or more same-species, same-day records linked within 0.001 degrees."""
-    recs = C.records(spark, base)
+    recs = C.records_for(spark, base, "temporal", "location", "taxon")
     d = C.with_taxon(spark, base, C.with_location(spark, base, C.with_temporal(recs)))
     d = d.withColumn("_species", species_key(F.col("taxon")))
     cand = C.narrow(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biorecords.functions.text import WS_CLASS, strip
-from biorecords.interpret.basic import interpret_basic, vocabulary_lookup
+from biorecords.interpret.basic import BASIC_TERMS, interpret_basic, vocabulary_lookup
 from biorecords.interpret.location import interpret_location
 from biorecords.interpret.measurement import interpret_measurement
 from biorecords.interpret.multimedia import interpret_multimedia
@@ -25,6 +25,18 @@ AS_OF = _dt.date(2026, 7, 1)
 LOAD_TS = _dt.datetime(2026, 7, 1, 0, 0, 0, tzinfo=_dt.timezone.utc)
 # Fuzzy name matching allows this many edits.
 MAX_DISTANCE = 1
+# Raw terms that each interpreter reads, beside its extension.
+ASPECT_TERMS = {
+    "basic": (*BASIC_TERMS, "individualCount"),
+    "temporal": ("eventDate", "year", "month", "day", "dateIdentified", "modified"),
+    "location": (
+        "decimalLatitude", "decimalLongitude", "countryCode", "country", "minimumElevationInMeters",
+        "maximumElevationInMeters", "minimumDepthInMeters", "maximumDepthInMeters", "coordinateUncertaintyInMeters",
+    ),
+    "taxon": ("scientificName",),
+    "multimedia": ("associatedMedia",),
+    "measurement": (),
+}
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -47,17 +59,25 @@ def raw(spark: SparkSession, base: str) -> DataFrame:
     return table(spark, base, T.OCCURRENCE)
 
 
-def records(spark: SparkSession, base: str, extensions: tuple[str, ...] = ()) -> DataFrame:
-    """Duplicate-filtered occurrence records (default policy), with the named extensions nested."""
+def _unique(spark: SparkSession, base: str, extensions: tuple[str, ...], terms: list[str] | None) -> DataFrame:
     recs = dedup_by_id(raw(spark, base), "drop_conflicts")
-    exts = {}
-    if "multimedia" in extensions:
-        exts["multimedia"] = table(spark, base, T.MULTIMEDIA)
-    if "measurement" in extensions:
-        exts["measurement"] = table(spark, base, T.MEASUREMENT)
-    out = attach_extensions(recs, exts) if exts else recs
+    if terms is not None:
+        recs = recs.select(*[c for c in recs.columns if c in terms])
+    tables = {"multimedia": T.MULTIMEDIA, "measurement": T.MEASUREMENT}
+    exts = {name: table(spark, base, tables[name]) for name in extensions}
     # Stored once in the checkpoint folder: every interpreter and lookup below reads this copy.
-    return materialize(out)
+    return materialize(attach_extensions(recs, exts) if exts else recs)
+
+
+def records(spark: SparkSession, base: str, extensions: tuple[str, ...] = ()) -> DataFrame:
+    """Duplicate-filtered occurrence records (default policy) with all terms and the named extensions nested."""
+    return _unique(spark, base, extensions, None)
+
+
+def records_for(spark: SparkSession, base: str, *aspects: str) -> DataFrame:
+    """Duplicate-filtered records with just the id, the dataset, and what the interpreters of `aspects` read."""
+    terms = ["id", "dataset_key", *(t for a in aspects for t in ASPECT_TERMS[a])]
+    return _unique(spark, base, tuple(a for a in ("multimedia", "measurement") if a in aspects), terms)
 
 
 def with_basic(spark, base, df: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ IDS_LG_K = 16
 
 
 def approx_species_per_country(spark: SparkSession, base: str) -> DataFrame:
-    d = C.with_taxon(spark, base, C.with_location(spark, base, C.records(spark, base)))
+    d = C.with_taxon(spark, base, C.with_location(spark, base, C.records_for(spark, base, "location", "taxon")))
     d = d.select(F.col("location.countryCode").alias("countryCode"), species_key(F.col("taxon")).alias("_s"))
     d = d.where(F.col("countryCode").isNotNull() & F.col("_s").isNotNull())
     return d.groupBy("countryCode").agg(
@@ -46,7 +46,7 @@ def approx_distinct_ids_per_dataset(spark: SparkSession, base: str) -> DataFrame
 
 
 def approx_measurement_quantiles(spark: SparkSession, base: str) -> DataFrame:
-    d = C.with_measurement(C.records(spark, base, ("measurement",)))
+    d = C.with_measurement(C.records_for(spark, base, "measurement"))
     it = d.select(F.explode("measurement.items").alias("item")).select(
         C.norm_type(F.col("item.type")).alias("type"), F.col("item.numericValue").alias("v")
     )

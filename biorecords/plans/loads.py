@@ -122,32 +122,32 @@ def quarantine_rejected_records(spark: SparkSession, base: str) -> DataFrame:
 
 
 def interpret_basic(spark: SparkSession, base: str) -> DataFrame:
-    return C.flatten_aspect(C.with_basic(spark, base, C.records(spark, base)), "basic")
+    return C.flatten_aspect(C.with_basic(spark, base, C.records_for(spark, base, "basic")), "basic")
 
 
 def interpret_temporal(spark: SparkSession, base: str) -> DataFrame:
-    return C.flatten_aspect(C.with_temporal(C.records(spark, base)), "temporal")
+    return C.flatten_aspect(C.with_temporal(C.records_for(spark, base, "temporal")), "temporal")
 
 
 def interpret_location(spark: SparkSession, base: str) -> DataFrame:
-    return C.flatten_aspect(C.with_location(spark, base, C.records(spark, base)), "location")
+    return C.flatten_aspect(C.with_location(spark, base, C.records_for(spark, base, "location")), "location")
 
 
 def interpret_taxonomy(spark: SparkSession, base: str) -> DataFrame:
-    return C.flatten_aspect(C.with_taxon(spark, base, C.records(spark, base)), "taxon")
+    return C.flatten_aspect(C.with_taxon(spark, base, C.records_for(spark, base, "taxon")), "taxon")
 
 
 def interpret_multimedia(spark: SparkSession, base: str) -> DataFrame:
-    return C.flatten_aspect(C.with_multimedia(C.records(spark, base, ("multimedia",))), "multimedia")
+    return C.flatten_aspect(C.with_multimedia(C.records_for(spark, base, "multimedia")), "multimedia")
 
 
 def interpret_measurement(spark: SparkSession, base: str) -> DataFrame:
-    return C.flatten_aspect(C.with_measurement(C.records(spark, base, ("measurement",))), "measurement")
+    return C.flatten_aspect(C.with_measurement(C.records_for(spark, base, "measurement")), "measurement")
 
 
 def attach_extensions_job(spark: SparkSession, base: str) -> DataFrame:
     """Each record's measurement and multimedia rows, nested and sorted."""
-    recs = C.records(spark, base)
+    recs = C.records_for(spark, base)
     out = attach_extensions(
         recs.select("id"),
         {"measurement": C.table(spark, base, T.MEASUREMENT), "multimedia": C.table(spark, base, T.MULTIMEDIA)},
@@ -158,7 +158,7 @@ def attach_extensions_job(spark: SparkSession, base: str) -> DataFrame:
 def merged_aspects(spark: SparkSession, base: str) -> DataFrame:
     """Aspect tables kept separately and merged by id: basic for records stating a basis of record,
     temporal for records with an event date, multimedia for records with at least one item."""
-    recs = C.records(spark, base, ("multimedia",))
+    recs = C.records_for(spark, base, "basic", "temporal", "multimedia")
     basic = C.with_basic(spark, base, recs).where(F.col("basisOfRecord").isNotNull()).select("id", "basic")
     temporal = C.with_temporal(recs).where(F.col("eventDate").isNotNull()).select("id", "temporal")
     media = C.with_multimedia(recs).where(F.size("multimedia.items") > 0).select("id", "multimedia")

@@ -26,7 +26,7 @@ def _species(df: DataFrame) -> DataFrame:
 
 
 def _located_species(spark, base) -> DataFrame:
-    recs = C.records(spark, base)
+    recs = C.records_for(spark, base, "location", "taxon")
     d = _species(C.with_taxon(spark, base, C.with_location(spark, base, recs)))
     return C.narrow(d, "id", "dataset_key", "location", "taxon", "_species")
 
@@ -44,7 +44,7 @@ def dense_rank_desc(df: DataFrame, value: str, out: str = "rank") -> DataFrame:
 
 
 def basis_of_record_summary(spark: SparkSession, base: str) -> DataFrame:
-    d = C.with_basic(spark, base, C.records(spark, base))
+    d = C.with_basic(spark, base, C.records_for(spark, base, "basic"))
     return d.groupBy(F.col("basic.basisOfRecord").alias("basisOfRecord")).agg(
         F.count(F.lit(1)).alias("records"),
         F.sum(F.array_contains("basic.issues", "BASIS_OF_RECORD_INVALID").cast("long")).alias("invalid"),
@@ -67,7 +67,7 @@ def issue_frequency(spark: SparkSession, base: str) -> DataFrame:
 
 def dataset_quality_summary(spark: SparkSession, base: str) -> DataFrame:
     raw = C.raw(spark, base)
-    recs = C.records(spark, base)
+    recs = C.records_for(spark, base, "basic", "temporal", "location", "taxon")
     d = _species(C.with_taxon(spark, base, C.with_location(spark, base, C.with_temporal(C.with_basic(spark, base, recs)))))
     any_issue = (
         (F.size("basic.issues") + F.size("temporal.issues") + F.size("location.issues") + F.size("taxon.issues")) > 0
@@ -138,14 +138,14 @@ def _rank_name(rank: str):
 
 
 def yearly_counts_by_class(spark: SparkSession, base: str) -> DataFrame:
-    d = C.with_taxon(spark, base, C.with_temporal(C.records(spark, base)))
+    d = C.with_taxon(spark, base, C.with_temporal(C.records_for(spark, base, "temporal", "taxon")))
     d = C.narrow(d, F.col("temporal.year").alias("year"), _rank_name("CLASS").alias("class"), "taxon.taxonKey")
     d = d.where(F.col("year").isNotNull() & F.col("class").isNotNull() & F.col("taxonKey").isNotNull())
     return d.groupBy("year", "class").agg(F.count(F.lit(1)).alias("records"))
 
 
 def name_match_summary(spark: SparkSession, base: str) -> DataFrame:
-    d = C.with_taxon(spark, base, C.records(spark, base))
+    d = C.with_taxon(spark, base, C.records_for(spark, base, "taxon"))
     name = F.when(strip(F.col("scientificName")) != "", strip(F.col("scientificName")))
     return d.groupBy(F.col("taxon.matchType").alias("matchType")).agg(
         F.count(F.lit(1)).alias("records"), F.count_distinct(name).alias("names")
@@ -155,7 +155,7 @@ def name_match_summary(spark: SparkSession, base: str) -> DataFrame:
 def unmatched_name_frequency(spark: SparkSession, base: str) -> DataFrame:
     from biorecords.operators.taxon_match import with_canonical_form
 
-    d = C.with_taxon(spark, base, C.records(spark, base)).where(F.col("taxon.matchType") == "NONE")
+    d = C.with_taxon(spark, base, C.records_for(spark, base, "taxon")).where(F.col("taxon.matchType") == "NONE")
     d = with_canonical_form(d.select("scientificName"), "scientificName", "canonicalName")
     d = d.select("canonicalName", strip(F.col("scientificName")).alias("_n"))
     grouped = d.groupBy("canonicalName").agg(
@@ -166,7 +166,7 @@ def unmatched_name_frequency(spark: SparkSession, base: str) -> DataFrame:
 
 def synonym_usage(spark: SparkSession, base: str) -> DataFrame:
     taxa = C.table(spark, base, T.TAXA)
-    d = C.with_taxon(spark, base, C.records(spark, base)).select(F.col("taxon.taxonKey").alias("synonymKey"))
+    d = C.with_taxon(spark, base, C.records_for(spark, base, "taxon")).select(F.col("taxon.taxonKey").alias("synonymKey"))
     counts = d.where(F.col("synonymKey").isNotNull()).groupBy("synonymKey").agg(F.count(F.lit(1)).alias("records"))
     syn = taxa.where(F.col("acceptedKey").isNotNull()).select(
         F.col("taxonKey").alias("synonymKey"), F.col("canonicalName").alias("synonymName"), "acceptedKey"
@@ -177,7 +177,7 @@ def synonym_usage(spark: SparkSession, base: str) -> DataFrame:
 
 
 def country_mismatch_pairs(spark: SparkSession, base: str) -> DataFrame:
-    d = C.with_location(spark, base, C.records(spark, base), keep_geocoded=True)
+    d = C.with_location(spark, base, C.records_for(spark, base, "location"), keep_geocoded=True)
     d = C.narrow(d, "dataset_key", "location", "geocodedCountry").where(F.array_contains("location.issues", "COUNTRY_MISMATCH"))
     return d.groupBy(F.col("location.countryCode").alias("stated"), F.col("geocodedCountry").alias("geocoded")).agg(
         F.count(F.lit(1)).alias("records"), F.count_distinct("dataset_key").alias("datasets")
@@ -189,7 +189,7 @@ def _items(df: DataFrame, aspect: str, *extra: str) -> DataFrame:
 
 
 def measurement_type_summary(spark: SparkSession, base: str) -> DataFrame:
-    d = C.with_measurement(C.records(spark, base, ("measurement",)))
+    d = C.with_measurement(C.records_for(spark, base, "measurement"))
     it = _items(d, "measurement").select("id", C.norm_type(F.col("item.type")).alias("type"), "item.numericValue")
     return it.groupBy("type").agg(
         F.count(F.lit(1)).alias("items"),
@@ -202,7 +202,7 @@ def measurement_type_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def measurement_unit_variants(spark: SparkSession, base: str) -> DataFrame:
-    d = C.with_measurement(C.records(spark, base, ("measurement",)))
+    d = C.with_measurement(C.records_for(spark, base, "measurement"))
     it = _items(d, "measurement").where(F.col("item.unit").isNotNull())
     it = it.select(
         C.norm_type(F.col("item.type")).alias("type"),
@@ -215,13 +215,13 @@ def measurement_unit_variants(spark: SparkSession, base: str) -> DataFrame:
 
 
 def media_format_summary(spark: SparkSession, base: str) -> DataFrame:
-    d = C.with_multimedia(C.records(spark, base, ("multimedia",)))
+    d = C.with_multimedia(C.records_for(spark, base, "multimedia"))
     it = _items(d, "multimedia").select("id", "item.format", "item.type")
     return it.groupBy("format", "type").agg(F.count(F.lit(1)).alias("items"), F.count_distinct("id").alias("records"))
 
 
 def shared_media_identifiers(spark: SparkSession, base: str) -> DataFrame:
-    d = C.with_multimedia(C.records(spark, base, ("multimedia",)))
+    d = C.with_multimedia(C.records_for(spark, base, "multimedia"))
     it = _items(d, "multimedia", "dataset_key").select("id", "dataset_key", "item.identifier")
     g = it.groupBy("identifier").agg(
         F.count_distinct("id").alias("records"), F.count_distinct("dataset_key").alias("datasets")
@@ -230,7 +230,7 @@ def shared_media_identifiers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def species_date_range(spark: SparkSession, base: str) -> DataFrame:
-    d = _species(C.with_taxon(spark, base, C.with_temporal(C.records(spark, base))))
+    d = _species(C.with_taxon(spark, base, C.with_temporal(C.records_for(spark, base, "temporal", "taxon"))))
     d = C.narrow(d, "_species", "temporal").where(F.col("_species").isNotNull() & F.col("temporal.eventStart").isNotNull())
     return d.groupBy(F.col("_species").alias("taxonKey")).agg(
         F.min("temporal.eventStart").alias("first_date"),
@@ -249,7 +249,7 @@ def species_elevation_range(spark: SparkSession, base: str) -> DataFrame:
 
 
 def taxonomic_rollup_counts(spark: SparkSession, base: str) -> DataFrame:
-    d = C.with_taxon(spark, base, C.records(spark, base)).where(F.size("taxon.classification") > 0)
+    d = C.with_taxon(spark, base, C.records_for(spark, base, "taxon")).where(F.size("taxon.classification") > 0)
     d = d.select(_rank_name("KINGDOM").alias("kingdom"), F.explode("taxon.classification").alias("e"))
     return d.groupBy(F.col("e.rank").alias("rank"), "kingdom", F.col("e.name").alias("name")).agg(
         F.count(F.lit(1)).alias("records")
@@ -257,7 +257,7 @@ def taxonomic_rollup_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def date_precision_histogram(spark: SparkSession, base: str) -> DataFrame:
-    d = C.with_temporal(C.records(spark, base))
+    d = C.with_temporal(C.records_for(spark, base, "temporal"))
     century = (F.floor(F.year("temporal.eventStart") / 100) * 100).cast("int")
     return d.groupBy(F.col("temporal.precision").alias("precision"), century.alias("century")).agg(
         F.count(F.lit(1)).alias("records")
@@ -265,7 +265,7 @@ def date_precision_histogram(spark: SparkSession, base: str) -> DataFrame:
 
 
 def uncertainty_class_counts(spark: SparkSession, base: str) -> DataFrame:
-    d = C.with_location(spark, base, C.records(spark, base))
+    d = C.with_location(spark, base, C.records_for(spark, base, "location"))
     u = F.col("location.uncertaintyMeters")
     cls = (
         F.when(u.isNull(), F.lit("none"))
@@ -281,7 +281,7 @@ def uncertainty_class_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def type_specimen_register(spark: SparkSession, base: str) -> DataFrame:
-    d = C.with_taxon(spark, base, C.with_basic(spark, base, C.records(spark, base)))
+    d = C.with_taxon(spark, base, C.with_basic(spark, base, C.records_for(spark, base, "basic", "taxon")))
     d = C.narrow(d, "id", "dataset_key", "basic", "taxon").where(F.col("basic.typeStatus").isNotNull())
     return d.select(
         "id",
@@ -294,7 +294,7 @@ def type_specimen_register(spark: SparkSession, base: str) -> DataFrame:
 
 
 def introduced_species_by_country(spark: SparkSession, base: str) -> DataFrame:
-    recs = C.records(spark, base)
+    recs = C.records_for(spark, base, "basic", "temporal", "location", "taxon")
     d = C.with_temporal(C.with_basic(spark, base, recs))
     d = _species(C.with_taxon(spark, base, C.with_location(spark, base, d)))
     d = C.narrow(d, "_species", "temporal", "basic", "location").where(
@@ -310,7 +310,7 @@ def introduced_species_by_country(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sex_ratio_by_species(spark: SparkSession, base: str) -> DataFrame:
-    d = _species(C.with_taxon(spark, base, C.with_basic(spark, base, C.records(spark, base))))
+    d = _species(C.with_taxon(spark, base, C.with_basic(spark, base, C.records_for(spark, base, "basic", "taxon"))))
     d = C.narrow(d, "_species", "basic").where(F.col("_species").isNotNull() & F.col("basic.sex").isin("MALE", "FEMALE"))
     g = d.groupBy(F.col("_species").alias("taxonKey")).agg(
         F.sum((F.col("basic.sex") == "MALE").cast("long")).alias("males"),
@@ -320,7 +320,7 @@ def sex_ratio_by_species(spark: SparkSession, base: str) -> DataFrame:
 
 
 def abundance_by_species_year(spark: SparkSession, base: str) -> DataFrame:
-    d = _species(C.with_taxon(spark, base, C.with_temporal(C.with_basic(spark, base, C.records(spark, base)))))
+    d = _species(C.with_taxon(spark, base, C.with_temporal(C.with_basic(spark, base, C.records_for(spark, base, "basic", "temporal", "taxon")))))
     d = C.narrow(d, "_species", "temporal", "basic").where(
         F.col("_species").isNotNull() & F.col("temporal.year").isNotNull() & F.col("basic.individualCount").isNotNull()
     )
@@ -330,7 +330,7 @@ def abundance_by_species_year(spark: SparkSession, base: str) -> DataFrame:
 
 
 def species_measurement_stats(spark: SparkSession, base: str) -> DataFrame:
-    d = _species(C.with_taxon(spark, base, C.with_measurement(C.records(spark, base, ("measurement",)))))
+    d = _species(C.with_taxon(spark, base, C.with_measurement(C.records_for(spark, base, "taxon", "measurement"))))
     d = C.narrow(d, "id", "_species", "measurement").where(F.col("_species").isNotNull())
     it = _items(d, "measurement", "_species").select(
         F.col("_species").alias("taxonKey"), C.norm_type(F.col("item.type")).alias("type"), "item.numericValue"
@@ -355,7 +355,7 @@ def term_completeness_by_dataset(spark: SparkSession, base: str) -> DataFrame:
 
 
 def invalid_term_values(spark: SparkSession, base: str) -> DataFrame:
-    d = C.with_basic(spark, base, C.records(spark, base))
+    d = C.with_basic(spark, base, C.records_for(spark, base, "basic"))
     parts = []
     for term in BASIC_TERMS:
         code = f"{snake_upper(term)}_INVALID"
@@ -387,7 +387,7 @@ def document_size_by_dataset(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cross_dataset_duplicates(spark: SparkSession, base: str) -> DataFrame:
-    d = _species(C.with_taxon(spark, base, C.with_location(spark, base, C.with_temporal(C.records(spark, base)))))
+    d = _species(C.with_taxon(spark, base, C.with_location(spark, base, C.with_temporal(C.records_for(spark, base, "temporal", "location", "taxon")))))
     d = C.narrow(d, "id", "dataset_key", "_species", "temporal", "location").where(
         F.col("_species").isNotNull()
         & (F.col("temporal.precision") == "DAY")
