@@ -34,6 +34,15 @@ def extension_terms(df: DataFrame, name: str) -> Callable[[Column, str], Column]
     return lambda row, term: row[term] if term in present else F.lit(None).cast("string")
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once however often `use` refers to it.
+
+    Catalyst copies the expression behind a column into each place that refers to
+    it when it moves filters and grouping keys; a lambda's variable stays whole.
+    """
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def strip(c: Column) -> Column:
     """Remove surrounding white space, including no-break and other Unicode spaces."""
     return F.regexp_replace(c, _TRIM, "")
@@ -63,15 +72,13 @@ def parse_int(c: Column) -> Column:
 
 def parse_real(c: Column) -> Column:
     """A cleaned value as a finite double, NULL when it is not a plain real."""
-    s = clean(c)
-    d = F.when(s.rlike(REAL_PATTERN), s.try_cast("double"))
-    return F.when(~F.isnan(d) & (F.abs(d) != float("inf")), d)
+    return once(strip(c), real_of)
 
 
 def real_of(s: Column) -> Column:
     """Already-cleaned text as a finite double, NULL when it is not a plain real."""
-    d = F.when(s.rlike(REAL_PATTERN), s.try_cast("double"))
-    return F.when(~F.isnan(d) & (F.abs(d) != float("inf")), d)
+    d = s.try_cast("double")
+    return F.when(s.rlike(REAL_PATTERN) & (F.abs(d) < float("inf")), d)
 
 
 def issue_if(cond: Column, code: str) -> Column:

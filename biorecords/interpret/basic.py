@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biorecords.functions.text import clean, col_or_null, issue_if, issues_of, norm, parse_int, snake_upper
+from biorecords.session import materialize
 
 BASIC_TERMS = ("basisOfRecord", "sex", "lifeStage", "establishmentMeans", "typeStatus")
 
@@ -33,75 +34,45 @@ DEFAULT_VOCABULARY = {
     "typeStatus": {"HOLOTYPE": [], "PARATYPE": [], "LECTOTYPE": [], "NEOTYPE": [], "SYNTYPE": []},
 }
 
-# A controlled vocabulary is small; refuse to inline one larger than this.
-MAX_VOCABULARY_ROWS = 100_000
-
 BASIC_TYPE = (
     "struct<basisOfRecord:string,sex:string,lifeStage:string,establishmentMeans:string,"
     "typeStatus:string,individualCount:int,issues:array<string>>"
 )
 
 
-def _plain_norm(s: str) -> str:
-    return "".join(ch for ch in s.strip().lower() if ch in "abcdefghijklmnopqrstuvwxyz0123456789")
+def default_vocabulary(spark: SparkSession) -> DataFrame:
+    """`DEFAULT_VOCABULARY` as a `(field, alias, canonical)` table."""
+    rows = [
+        (field, alias, canonical)
+        for field, values in DEFAULT_VOCABULARY.items()
+        for canonical, aliases in values.items()
+        for alias in (canonical, *aliases)
+    ]
+    return spark.createDataFrame(rows, "field string, alias string, canonical string")
 
 
-def default_lookup() -> dict[str, dict[str, str]]:
-    out: dict[str, dict[str, str]] = {}
-    for field, values in DEFAULT_VOCABULARY.items():
-        m: dict[str, str] = {}
-        for canonical, aliases in values.items():
-            for alias in [canonical, *aliases]:
-                key = _plain_norm(alias)
-                m[key] = min(m.get(key, canonical), canonical)
-        out[field] = m
-    return out
+def vocabulary_lookup(vocab: DataFrame) -> DataFrame:
+    """`(key, <one column per controlled term>)` from a `(field, alias, canonical)` table.
 
+    A key is a normalised alias, its columns hold the canonical value it has in
+    each term; when it has several the least one wins. The table is stored, so
+    that the planner knows its size and can broadcast it when it is small.
+    """
+    keyed = vocab.select("field", norm(F.col("alias")).alias("key"), "canonical").where("key != ''")
+    canonical = [F.min(F.when(F.col("field") == t, F.col("canonical"))).alias(t) for t in BASIC_TERMS]
+    return materialize(keyed.groupBy("key").agg(*canonical))
 
-def vocabulary_lookup(vocab: DataFrame | None) -> dict[str, dict[str, str]]:
-    """`field -> {norm(alias): canonical}` from a `(field, alias, canonical)` table.
 
-    The aliases are normalised by the same Spark expression as the data. The
-    table is a bounded lookup; its size is checked before it is inlined into
-    the plan as literal maps. When a normalised alias maps to several canonical
-    values the least one wins.
-    """
-    if vocab is None:
-        return default_lookup()
-    keyed = (
-        vocab.select("field", norm(F.col("alias")).alias("key"), "canonical")
-        .where(F.col("key").isNotNull() & (F.col("key") != ""))
-        .groupBy("field", "key")
-        .agg(F.min("canonical").alias("canonical"))
-    )
-    rows = keyed.limit(MAX_VOCABULARY_ROWS + 1).collect()
-    if len(rows) > MAX_VOCABULARY_ROWS:
-        raise ValueError(f"vocabulary has more than {MAX_VOCABULARY_ROWS} aliases; not a controlled vocabulary")
-    out: dict[str, dict[str, str]] = {}
-    for r in rows:
-        out.setdefault(r["field"], {})[r["key"]] = r["canonical"]
-    return out
-
-
-def _map_literal(m: dict[str, str]) -> Column:
-    if not m:
-        return F.create_map().cast("map<string,string>")
-    items = []
-    for k in sorted(m):
-        items += [F.lit(k), F.lit(m[k])]
-    return F.create_map(*items)
-
-
-def with_basic(df: DataFrame, lookup: dict[str, dict[str, str]], name: str = "basic") -> DataFrame:
-    """Add the basic aspect struct, staging cleaned text and lookups so each regex runs once per value."""
+def with_basic(df: DataFrame, lookup: DataFrame, name: str = "basic") -> DataFrame:
+    """Add the basic aspect struct, joining each controlled term to the vocabulary."""
     columns = df.columns
     staged = df.withColumns(
         {f"_bc_{t}": clean(col_or_null(t, columns)) for t in (*BASIC_TERMS, "individualCount")}
     )
-    staged = staged.withColumns(
-        {f"_bv_{t}": _map_literal(lookup.get(t, {}))[norm(F.col(f"_bc_{t}"))] for t in BASIC_TERMS}
-        | {"_bv_individualCount": parse_int(F.col("_bc_individualCount"))}
-    )
+    for t in BASIC_TERMS:
+        canonical = lookup.where(F.col(t).isNotNull()).select(F.col("key").alias(f"_bk_{t}"), F.col(t).alias(f"_bv_{t}"))
+        staged = staged.join(canonical, norm(F.col(f"_bc_{t}")) == F.col(f"_bk_{t}"), "left")
+    staged = staged.withColumn("_bv_individualCount", parse_int(F.col("_bc_individualCount")))
     fields = []
     issues = []
     for term in BASIC_TERMS:
@@ -113,16 +84,17 @@ def with_basic(df: DataFrame, lookup: dict[str, dict[str, str]], name: str = "ba
     fields.append(count.alias("individualCount"))
     issues.append(issue_if(raw_count.isNotNull() & count.isNull(), "INDIVIDUAL_COUNT_INVALID"))
     aspect = F.struct(*fields, issues_of(*issues).alias("issues"))
-    helper = [c for c in staged.columns if c.startswith("_bc_") or c.startswith("_bv_")]
+    helper = [c for c in staged.columns if c.startswith(("_bc_", "_bk_", "_bv_"))]
     return staged.withColumn(name, aspect).drop(*helper)
 
 
-def interpret_basic(df: DataFrame, vocab: DataFrame | None = None, lookup=None) -> DataFrame:
+def interpret_basic(df: DataFrame, vocab: DataFrame | None = None, lookup: DataFrame | None = None) -> DataFrame:
     """Add a `basic` struct column: canonical controlled terms, typed count and issues.
 
     A term is looked up by `norm(value)`; a miss gives NULL and `<TERM>_INVALID`.
     `individualCount` must be a non-negative 32-bit integer, else NULL and
     `INDIVIDUAL_COUNT_INVALID`. Missing values give NULL and no issue.
     """
-    lookup = lookup if lookup is not None else vocabulary_lookup(vocab)
+    if lookup is None:
+        lookup = vocabulary_lookup(vocab if vocab is not None else default_vocabulary(df.sparkSession))
     return with_basic(df, lookup)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from biorecords.functions.text import clean, col_or_null, issue_if, issues_of, norm, parse_real
+from biorecords.functions.text import clean, col_or_null, issue_if, issues_of, norm, once, parse_real
 from biorecords.operators.geocode import DEFAULT_CELL_DEGREES, geocode
 from biorecords.session import materialize
 
@@ -14,47 +14,69 @@ LOCATION_TYPE = (
     "uncertaintyMeters:double,issues:array<string>>"
 )
 
-# Country codes and names are a bounded lookup; refuse to inline more than this.
-MAX_COUNTRY_KEYS = 100_000
-
-
-def country_lookup(countries: DataFrame) -> tuple[dict[str, str], dict[str, str]]:
-    """`({norm(code): code}, {norm(name): code})` from the polygon table; least code on collisions."""
-    by_code = countries.select(norm(F.col("countryCode")).alias("k"), F.col("countryCode").alias("v"))
-    by_name = countries.select(norm(F.col("countryName")).alias("k"), F.col("countryCode").alias("v"))
-    out = []
-    for part in (by_code, by_name):
-        rows = (
-            part.where(F.col("k").isNotNull() & (F.col("k") != ""))
-            .groupBy("k")
-            .agg(F.min("v").alias("v"))
-            .limit(MAX_COUNTRY_KEYS + 1)
-            .collect()
+
+def country_lookup(countries: DataFrame) -> DataFrame:
+    """`(key, by_code, by_name)`: the least code of the countries whose normalised code or name is `key`."""
+    keys = countries.select(
+        "countryCode",
+        F.explode(F.array(
+            F.struct(norm(F.col("countryCode")).alias("key"), F.lit(True).alias("is_code")),
+            F.struct(norm(F.col("countryName")).alias("key"), F.lit(False).alias("is_code")),
+        )).alias("k"),
+    )
+    return materialize(keys.where("k.key != ''").groupBy("k.key").agg(
+        F.min(F.when(F.col("k.is_code"), F.col("countryCode"))).alias("by_code"),
+        F.min(F.when(~F.col("k.is_code"), F.col("countryCode"))).alias("by_name"),
+    ))
+
+
+def coordinates(df: DataFrame) -> Column:
+    """`struct<lat, lon, issues>` from the published coordinates: swapped when only that is in range."""
+    texts = [clean(col_or_null(c, df.columns)) for c in ("decimalLatitude", "decimalLongitude")]
+
+    def place(p: Column) -> Column:
+        lat, lon = p["lat"], p["lon"]
+        numeric = lat.isNotNull() & lon.isNotNull()
+        in_range = numeric & (F.abs(lat) <= 90) & (F.abs(lon) <= 180)
+        swapped = numeric & ~in_range & (F.abs(lon) <= 90) & (F.abs(lat) <= 180)
+        return F.struct(
+            F.when(in_range, lat).when(swapped, lon).alias("lat"),
+            F.when(in_range, lon).when(swapped, lat).alias("lon"),
+            F.concat(
+                issue_if(p["present"] & ~numeric, "COORDINATE_INVALID"),
+                issue_if(swapped, "COORDINATE_SWAPPED"),
+                issue_if(numeric & ~in_range & ~swapped, "COORDINATE_OUT_OF_RANGE"),
+            ).alias("issues"),
         )
-        if len(rows) > MAX_COUNTRY_KEYS:
-            raise ValueError("country lookup is larger than a country list can be")
-        out.append({r["k"]: r["v"] for r in rows})
-    return out[0], out[1]
+
+    present = texts[0].isNotNull() | texts[1].isNotNull()
+    return once(F.struct(parse_real(texts[0]).alias("lat"), parse_real(texts[1]).alias("lon"), present.alias("present")), place)
 
 
-def _map(m: dict[str, str]) -> Column:
-    if not m:
-        return F.create_map().cast("map<string,string>")
-    items = []
-    for k in sorted(m):
-        items += [F.lit(k), F.lit(m[k])]
-    return F.create_map(*items)
+def countries_of_points(df: DataFrame, countries: DataFrame, cell: float = DEFAULT_CELL_DEGREES) -> DataFrame:
+    """`(_lat, _lon, _geocoded)`: the country of every distinct point of `df`, without (0, 0) and points in no country."""
+    points = df.select(coordinates(df).alias("p")).select(F.col("p.lat").alias("_lat"), F.col("p.lon").alias("_lon"))
+    points = points.distinct().where("_lat IS NOT NULL AND NOT (_lat = 0 AND _lon = 0)")
+    return materialize(geocode(points, countries, "_lat", "_lon", ["_lat", "_lon"], out="_geocoded", cell=cell))
 
 
-def _range_term(lo_raw: Column, hi_raw: Column):
-    lo, hi = parse_real(lo_raw), parse_real(hi_raw)
-    bad = (lo_raw.isNotNull() & lo.isNull()) | (hi_raw.isNotNull() & hi.isNull())
-    value = F.when(~bad, F.when(lo.isNotNull() & hi.isNotNull(), (lo + hi) / 2).otherwise(F.coalesce(lo, hi)))
-    return value, bad
+def _range_term(lo_raw: Column, hi_raw: Column) -> Column:
+    """`struct<value, bad>`: the middle of a published minimum and maximum, or the one that is given."""
+
+    def middle(p: Column) -> Column:
+        bad = (p["has_lo"] & p["lo"].isNull()) | (p["has_hi"] & p["hi"].isNull())
+        value = F.coalesce((p["lo"] + p["hi"]) / 2, p["lo"], p["hi"])
+        return F.struct(F.when(~bad, value).alias("value"), bad.alias("bad"))
+
+    parsed = F.struct(
+        parse_real(lo_raw).alias("lo"), parse_real(hi_raw).alias("hi"),
+        lo_raw.isNotNull().alias("has_lo"), hi_raw.isNotNull().alias("has_hi"),
+    )
+    return once(parsed, middle)
 
 
 def interpret_location(df: DataFrame, countries: DataFrame, keep_geocoded: bool = False,
-                       cell: float = DEFAULT_CELL_DEGREES) -> DataFrame:
+                       cell: float = DEFAULT_CELL_DEGREES, points_of: DataFrame | None = None) -> DataFrame:
     """Add a `location` struct column.
 
     Rules, in order: one coordinate or a non-numeric one gives COORDINATE_INVALID
@@ -69,87 +91,56 @@ def interpret_location(df: DataFrame, countries: DataFrame, keep_geocoded: bool
 
     Geocoding runs once per distinct point against the polygon index and is
     stored in the checkpoint folder and joined back by point.
+    `points_of` names rows that have all points of `df` and are cheaper to read.
     With `keep_geocoded` the derived code is also kept as `geocodedCountry`.
     """
     cols = df.columns
-    lat_raw = clean(col_or_null("decimalLatitude", cols))
-    lon_raw = clean(col_or_null("decimalLongitude", cols))
-    lat_v, lon_v = parse_real(lat_raw), parse_real(lon_raw)
-    code_map, name_map = country_lookup(countries)
-    code_raw = clean(col_or_null("countryCode", cols))
-    name_raw = clean(col_or_null("country", cols))
-    by_code = _map(code_map)[norm(code_raw)]
-    by_name = _map(name_map)[norm(name_raw)]
-    elevation, bad_elev = _range_term(
-        clean(col_or_null("minimumElevationInMeters", cols)), clean(col_or_null("maximumElevationInMeters", cols))
-    )
-    depth, bad_depth = _range_term(
-        clean(col_or_null("minimumDepthInMeters", cols)), clean(col_or_null("maximumDepthInMeters", cols))
-    )
-    unc_raw = clean(col_or_null("coordinateUncertaintyInMeters", cols))
-    unc = parse_real(unc_raw)
-    unc = F.when(unc > 0, unc)
+    lookup = country_lookup(countries)
+    found = countries_of_points(df if points_of is None else points_of, countries, cell)
+
+    def text(term: str) -> Column:
+        return clean(col_or_null(term, cols))
 
     staged = df.withColumns(
         {
-            "_lat_raw": lat_raw,
-            "_lon_raw": lon_raw,
-            "_lat_v": lat_v,
-            "_lon_v": lon_v,
+            "_place": coordinates(df),
+            "_code": text("countryCode"),
+            "_name": text("country"),
+            "_elev": _range_term(text("minimumElevationInMeters"), text("maximumElevationInMeters")),
+            "_depth": _range_term(text("minimumDepthInMeters"), text("maximumDepthInMeters")),
+            "_unc_raw": text("coordinateUncertaintyInMeters"),
         }
     )
-    any_present = F.col("_lat_raw").isNotNull() | F.col("_lon_raw").isNotNull()
-    numeric = F.col("_lat_v").isNotNull() & F.col("_lon_v").isNotNull()
-    coord_invalid = any_present & ~numeric
-    in_range = (F.abs(F.col("_lat_v")) <= 90) & (F.abs(F.col("_lon_v")) <= 180)
-    swap_ok = (F.abs(F.col("_lon_v")) <= 90) & (F.abs(F.col("_lat_v")) <= 180)
-    swapped = numeric & ~in_range & swap_ok
-    out_of_range = numeric & ~in_range & ~swap_ok
-    lat = F.when(numeric & in_range, F.col("_lat_v")).when(swapped, F.col("_lon_v"))
-    lon = F.when(numeric & in_range, F.col("_lon_v")).when(swapped, F.col("_lat_v"))
     staged = staged.withColumns(
-        {
-            "_lat": lat,
-            "_lon": lon,
-            "_coord_issues": F.concat(
-                issue_if(coord_invalid, "COORDINATE_INVALID"),
-                issue_if(swapped, "COORDINATE_SWAPPED"),
-                issue_if(out_of_range, "COORDINATE_OUT_OF_RANGE"),
-            ),
-            "_stated": F.when(code_raw.isNotNull() & by_code.isNotNull(), by_code).otherwise(by_name),
-            "_country_invalid": (code_raw.isNotNull() & by_code.isNull()) | (
-                by_code.isNull() & name_raw.isNotNull() & by_name.isNull()
-            ),
-            "_elev": elevation,
-            "_bad_elev": bad_elev,
-            "_depth": depth,
-            "_bad_depth": bad_depth,
-            "_unc": unc,
-            "_bad_unc": unc_raw.isNotNull() & unc.isNull(),
-        }
-    ).drop("_lat_raw", "_lon_raw", "_lat_v", "_lon_v")
+        {"_lat": F.col("_place.lat"), "_lon": F.col("_place.lon"), "_unc": once(parse_real(F.col("_unc_raw")), lambda u: F.when(u > 0, u))}
+    )
+    codes = lookup.where("by_code IS NOT NULL").select(F.col("key").alias("_code_key"), F.col("by_code").alias("_by_code"))
+    names = lookup.where("by_name IS NOT NULL").select(F.col("key").alias("_name_key"), F.col("by_name").alias("_by_name"))
+    joined = (
+        staged.join(found, ["_lat", "_lon"], "left")
+        .join(codes, norm(F.col("_code")) == F.col("_code_key"), "left")
+        .join(names, norm(F.col("_name")) == F.col("_name_key"), "left")
+    )
+    by_code, by_name = F.col("_by_code"), F.col("_by_name")
+    country_invalid = by_code.isNull() & (F.col("_code").isNotNull() | (F.col("_name").isNotNull() & by_name.isNull()))
     zero = (F.col("_lat") == 0) & (F.col("_lon") == 0)
-    geo_ok = F.col("_lat").isNotNull() & ~zero
-    points = staged.where(geo_ok).select("_lat", "_lon").distinct()
-    found = materialize(geocode(points, countries, "_lat", "_lon", ["_lat", "_lon"], out="_geocoded", cell=cell))
-    joined = staged.join(found, ["_lat", "_lon"], "left")
-    stated, geo = F.col("_stated"), F.col("_geocoded")
+    stated, geo = F.coalesce(by_code, by_name), F.col("_geocoded")
     location = F.struct(
         F.col("_lat").alias("latitude"),
         F.col("_lon").alias("longitude"),
         F.coalesce(stated, geo).alias("countryCode"),
-        F.col("_elev").alias("elevation"),
-        F.col("_depth").alias("depth"),
+        F.col("_elev.value").alias("elevation"),
+        F.col("_depth.value").alias("depth"),
         F.col("_unc").alias("uncertaintyMeters"),
         issues_of(
-            F.col("_coord_issues"),
+            F.col("_place.issues"),
             issue_if(F.coalesce(zero, F.lit(False)), "COORDINATE_ZERO"),
-            issue_if(F.col("_country_invalid"), "COUNTRY_INVALID"),
+            issue_if(country_invalid, "COUNTRY_INVALID"),
             issue_if(stated.isNull() & geo.isNotNull(), "COUNTRY_DERIVED"),
             issue_if(stated.isNotNull() & geo.isNotNull() & (stated != geo), "COUNTRY_MISMATCH"),
-            issue_if(F.col("_bad_elev"), "ELEVATION_INVALID"),
-            issue_if(F.col("_bad_depth"), "DEPTH_INVALID"),
-            issue_if(F.col("_bad_unc"), "UNCERTAINTY_INVALID"),
+            issue_if(F.col("_elev.bad"), "ELEVATION_INVALID"),
+            issue_if(F.col("_depth.bad"), "DEPTH_INVALID"),
+            issue_if(F.col("_unc_raw").isNotNull() & F.col("_unc").isNull(), "UNCERTAINTY_INVALID"),
         ).alias("issues"),
     )
     out = joined.withColumn("location", location)

@@ -56,7 +56,7 @@ def taxon_struct(m, has_name):
     )
 
 
-def interpret_taxonomy(df: DataFrame, taxa: DataFrame, max_distance: int = 1) -> DataFrame:
+def interpret_taxonomy(df: DataFrame, taxa: DataFrame, max_distance: int = 1, names_of: DataFrame | None = None) -> DataFrame:
     """Add a `taxon` struct column.
 
     The canonical form of `scientificName` is matched by exact, fuzzy and genus
@@ -65,9 +65,10 @@ def interpret_taxonomy(df: DataFrame, taxa: DataFrame, max_distance: int = 1) ->
     name leaves every field NULL and adds no issue.
 
     The matches of the distinct names are computed once, stored in the
-    checkpoint folder and joined back by name.
+    checkpoint folder and joined back by name. `names_of` names rows that have
+    all names of `df` and are cheaper to read.
     """
-    lookup = materialize(taxon_lookup(df, taxa, max_distance))
+    lookup = materialize(taxon_lookup(df if names_of is None else names_of, taxa, max_distance))
     staged = with_canonical_form(df.withColumn("_name", col_or_null("scientificName", df.columns)), "_name", "_form")
     joined = staged.join(lookup, "_form", "left")
     return joined.withColumn("taxon", taxon_struct(F.col("_match"), F.col("_form").isNotNull())).drop("_form", "_match", "_name")

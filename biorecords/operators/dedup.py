@@ -1,8 +1,8 @@
 """Duplicate-id filtering of raw records, before any interpretation.
 
-All policies are one `groupBy(id)` whose aggregates (count, least and greatest
-copy as structs) combine map-side, so a hot id collapses before the shuffle and
-never gathers its copies in one task.
+All policies are one `groupBy(id)` whose aggregates (count, least copy, and the
+range of the copies' digests) combine map-side, so a hot id collapses before the
+shuffle and never gathers its copies in one task.
 """
 
 from __future__ import annotations
@@ -25,19 +25,22 @@ def with_valid_id(df: DataFrame, id_col: str = "id") -> DataFrame:
     return df.where(~is_blank(F.col(id_col)))
 
 
-def _copies(df: DataFrame, id_col: str, time_col: str | None) -> DataFrame:
-    cols = term_columns(df, id_col, time_col)
-    least = cols + ([time_col] if time_col else [])
-    return with_valid_id(df, id_col).groupBy(id_col).agg(
-        F.count(F.lit(1)).alias("_copies"),
-        F.min(F.struct(*[F.col(f"`{c}`") for c in least])).alias("_least"),
-        F.max(F.struct(*[F.col(f"`{c}`") for c in cols])).alias("_greatest"),
-    ), cols
+def _digest(cols: list[str]) -> Column:
+    """SHA-256 of the terms as JSON, where NULL and empty text differ and no value runs into the next."""
+    terms = F.to_json(F.struct(*[F.col(f"`{c}`") for c in cols]), {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+    return F.unhex(F.sha2(terms, 256))
 
 
-def _agree(cols: list[str]) -> Column:
-    least_terms = F.struct(*[F.col("_least")[c].alias(c) for c in cols])
-    return least_terms.eqNullSafe(F.col("_greatest"))
+def _copies(df: DataFrame, id_col: str, time_col: str | None, compare: bool = True) -> DataFrame:
+    """Per id the number of copies, the least one and, with `compare`, whether all agree on their terms."""
+    cols = term_columns(df, id_col, time_col)
+    least = cols + ([time_col] if time_col else [])
+    aggs = [F.count(F.lit(1)).alias("_copies"), F.min(F.struct(*[F.col(f"`{c}`") for c in least])).alias("_least")]
+    valid = with_valid_id(df, id_col)
+    if compare:
+        valid = valid.withColumn("_digest", _digest(cols))
+        aggs.append((F.min("_digest") == F.max("_digest")).alias("_agree"))
+    return valid.groupBy(id_col).agg(*aggs)
 
 
 def dedup_by_id(
@@ -63,9 +66,9 @@ def dedup_by_id(
         raise ValueError(f"unknown duplicate policy {policy!r}; expected one of {POLICIES}")
     time_col = time_col if time_col in df.columns else None
     order = df.columns
-    agg, cols = _copies(df, id_col, time_col)
+    agg = _copies(df, id_col, time_col, compare=policy == "drop_conflicts")
     if policy == "drop_conflicts":
-        agg = agg.where(_agree(cols))
+        agg = agg.where("_agree")
     elif policy == "drop_all":
         agg = agg.where(F.col("_copies") == 1)
     out = agg.select(F.col(id_col), "_least.*")
@@ -140,22 +143,21 @@ def quarantine(df: DataFrame, id_col: str = "id", time_col: str = "ingested_at")
     cols = term_columns(df, id_col, time_col)
     blank = df.where(is_blank(F.col(id_col))).withColumn("reason", F.lit("BLANK_ID"))
     valid = with_valid_id(df, id_col)
-    agg, _ = _copies(df, id_col, time_col)
-    status = agg.select(
-        F.col(id_col).alias("_qid"),
-        _agree(cols).alias("_agree"),
-        F.col("_least").alias("_kept"),
-    ).where(F.col("_copies") >= 2)
+    repeated = _copies(df, id_col, time_col).where("_copies >= 2")
+    status = repeated.select(F.col(id_col).alias("_qid"), "_agree", F.col("_least").alias("_kept"))
     row = F.struct(*[F.col(f"`{c}`") for c in cols + [time_col]])
     joined = valid.join(status, valid[id_col] == status["_qid"], "inner")
     rejected = joined.where(~F.col("_agree") | ~row.eqNullSafe(F.col("_kept"))).withColumn(
         "reason", F.when(F.col("_agree"), F.lit("COPY")).otherwise(F.lit("CONFLICT"))
     )
     # Among identical copies sharing the earliest time, all but one go to quarantine.
+    # They are equal rows, so counting them is enough.
     kept_twins = (
         joined.where(F.col("_agree") & row.eqNullSafe(F.col("_kept")))
-        .withColumn("_rn", F.row_number().over(_twin_window(id_col)))
-        .where(F.col("_rn") > 1)
+        .groupBy(*[F.col(f"`{c}`") for c in order])
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where("_n > 1")
+        .withColumn("_twin", F.explode(F.sequence(F.lit(2), "_n")))
         .withColumn("reason", F.lit("COPY"))
     )
     keep = order + ["reason"]
@@ -164,9 +166,3 @@ def quarantine(df: DataFrame, id_col: str = "id", time_col: str = "ingested_at")
         .unionByName(rejected.select(*keep))
         .unionByName(kept_twins.select(*keep))
     )
-
-
-def _twin_window(id_col: str):
-    from pyspark.sql import Window
-
-    return Window.partitionBy(id_col).orderBy(F.lit(1))

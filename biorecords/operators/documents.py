@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from biorecords.functions.text import issues_of
@@ -20,11 +20,15 @@ def document_struct(df: DataFrame, id_col: str = "id"):
     return F.struct(*fields)
 
 
-def to_documents(df: DataFrame, id_col: str = "id") -> DataFrame:
-    """`(id, json)`: top-level `id`, one object per aspect present, merged sorted issues, and `verbatim`.
+def document_json(df: DataFrame, id_col: str = "id") -> Column:
+    """The document of each row as JSON text.
 
     NULL fields are omitted, empty arrays kept and dates written as yyyy-MM-dd;
     rendering is `to_json` in the JVM.
     """
-    doc = document_struct(df, id_col)
-    return df.select(F.col(id_col).alias("id"), F.to_json(doc, {"dateFormat": "yyyy-MM-dd"}).alias("json"))
+    return F.to_json(document_struct(df, id_col), {"dateFormat": "yyyy-MM-dd"})
+
+
+def to_documents(df: DataFrame, id_col: str = "id") -> DataFrame:
+    """`(id, json)`: top-level `id`, one object per aspect present, merged sorted issues, and `verbatim`."""
+    return df.select(F.col(id_col).alias("id"), document_json(df, id_col).alias("json"))

@@ -59,25 +59,23 @@ def raw(spark: SparkSession, base: str) -> DataFrame:
     return table(spark, base, T.OCCURRENCE)
 
 
-def _unique(spark: SparkSession, base: str, extensions: tuple[str, ...], terms: list[str] | None) -> DataFrame:
-    recs = dedup_by_id(raw(spark, base), "drop_conflicts")
-    if terms is not None:
-        recs = recs.select(*[c for c in recs.columns if c in terms])
+def _nested(spark: SparkSession, base: str, recs: DataFrame, extensions: tuple[str, ...]) -> DataFrame:
     tables = {"multimedia": T.MULTIMEDIA, "measurement": T.MEASUREMENT}
-    exts = {name: table(spark, base, tables[name]) for name in extensions}
-    # Stored once in the checkpoint folder: every interpreter and lookup below reads this copy.
-    return materialize(attach_extensions(recs, exts) if exts else recs)
+    return attach_extensions(recs, {name: table(spark, base, tables[name]) for name in extensions})
 
 
 def records(spark: SparkSession, base: str, extensions: tuple[str, ...] = ()) -> DataFrame:
     """Duplicate-filtered occurrence records (default policy) with all terms and the named extensions nested."""
-    return _unique(spark, base, extensions, None)
+    return _nested(spark, base, dedup_by_id(raw(spark, base)), extensions)
 
 
 def records_for(spark: SparkSession, base: str, *aspects: str) -> DataFrame:
     """Duplicate-filtered records with just the id, the dataset, and what the interpreters of `aspects` read."""
     terms = ["id", "dataset_key", *(t for a in aspects for t in ASPECT_TERMS[a])]
-    return _unique(spark, base, tuple(a for a in ("multimedia", "measurement") if a in aspects), terms)
+    recs = dedup_by_id(raw(spark, base))
+    recs = recs.select(*[c for c in recs.columns if c in terms])
+    # Stored once, with few columns: every interpreter and lookup of a report reads this copy.
+    return materialize(_nested(spark, base, recs, tuple(a for a in ("multimedia", "measurement") if a in aspects)))
 
 
 def with_basic(spark, base, df: DataFrame) -> DataFrame:

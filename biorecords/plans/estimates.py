@@ -6,22 +6,19 @@ values gathered in one place.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from biorecords.functions.text import is_blank, strip
 from biorecords.interpret.taxonomy import species_key
 from biorecords.plans import common as C
-from biorecords.plans import loads as L
-
-
+from biorecords.operators.documents import document_json
+from biorecords.plans.pipelines import aspects
+from biorecords.session import materialize
+from biorecords.sources import tables as T
 
-# HLL sketch sizes (log2 of buckets): relative standard error about 1.6% and 0.4%.
-SPECIES_LG_K = 12
+# HLL sketch sizes (log2 of buckets): relative standard error about 0.8% and 0.4%.
+SPECIES_LG_K = 14
 IDS_LG_K = 16
 
 
@@ -83,12 +80,12 @@ def stratified_sample(docs: DataFrame, stratum: str, per_stratum: int, seed: int
         cand = keyed.join(thresholds, stratum).where(F.col("_u") < F.col("_t"))
         picked = cand.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= per_stratum)
         got = picked.groupBy(stratum).agg(F.count(F.lit(1)).alias("_g"))
-        full = thresholds.join(got, stratum, "left").where(
+        full = materialize(thresholds.join(got, stratum, "left").where(
             F.coalesce(F.col("_g"), F.lit(0)) >= F.least(F.col("_m"), F.lit(per_stratum))
-        ).select(stratum).checkpoint()
+        ).select(stratum))
         done = picked.join(full, stratum, "left_semi").drop("_rn", "_t", "_m")
         result = done if result is None else result.unionByName(done)
-        pending = pending.join(full, stratum, "left_anti").checkpoint()
+        pending = materialize(pending.join(full, stratum, "left_anti"))
         if pending.isEmpty():
             break
         factor *= 4
@@ -96,58 +93,23 @@ def stratified_sample(docs: DataFrame, stratum: str, per_stratum: int, seed: int
 
 
 def stratified_document_sample(spark: SparkSession, base: str) -> DataFrame:
-    C.prepare(spark)
-    from biorecords.session import checkpoint_dir
-
-    checkpoint_dir(spark)
-    d = L.serviceless_aspects(spark, base)
-    from biorecords.operators.documents import document_struct
-
-    docs = d.select("id", "dataset_key", F.to_json(document_struct(d), {"dateFormat": "yyyy-MM-dd"}).alias("json"))
-    return stratified_sample(docs, "dataset_key", 100, seed=42).select("id", "dataset_key", "json")
-
+    """Serviceless documents of 100 records per dataset; only the sampled records are interpreted."""
+    picked = materialize(stratified_sample(C.records_for(spark, base), "dataset_key", 100, seed=42)).select("id")
+    raw = C.raw(spark, base).join(picked, "id", "left_semi")
+    d = aspects(raw, {"multimedia": C.table(spark, base, T.MULTIMEDIA)}, C.table(spark, base, T.VOCABULARY), C.AS_OF)
+    return d.select("id", "dataset_key", document_json(d).alias("json"))
 
-def _partition_counts(eps: float):
-    """Per-partition exact counts, keeping only names above `eps` of the partition's rows."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter = Counter()
-        total = 0
-        for pdf in batches:
-            names = pdf["name"].dropna()
-            total += len(names)
-            counts.update(names.tolist())
-        floor = eps * total
-        kept = [(n, c) for n, c in counts.items() if c > floor]
-        rows = pd.DataFrame(kept, columns=["name", "count"])
-        rows["part_total"] = 0
-        yield pd.concat([rows, pd.DataFrame([{"name": None, "count": 0, "part_total": total}])], ignore_index=True)
+def heavy_hitters(names: DataFrame, support: float = 0.01) -> DataFrame:
+    """`(name, count_estimate, rank)` for names on more than three quarters of `support` of all rows.
 
-    return run
-
-
-def heavy_hitters(names: DataFrame, support: float = 0.01, error: float = 0.001) -> DataFrame:
-    """`(name, count_estimate, rank)` for names above `support` of all rows, in one pass.
-
-    Each task counts its own names and keeps only those above `error` of its
-    rows, so at most 1/error names per task are shuffled; the merged estimate
-    undercounts by at most `error * N`. Names whose estimate exceeds
-    `0.75 * support * N` are reported: with `error <= support / 4` every name
-    above `support * N` is returned and none below `support / 2 * N`.
+    Counts are exact. A popular name is counted in each task before the shuffle.
     """
-    partial = names.select(F.col("name")).mapInPandas(
-        _partition_counts(error), "name string, count long, part_total long"
-    )
-    totals = partial.groupBy("name").agg(F.sum("count").alias("count"), F.sum("part_total").alias("part_total"))
-    n_rows = totals.where(F.col("name").isNull()).select(F.col("part_total").alias("_N"))
-    cut = (support + support / 2) / 2
-    found = totals.where(F.col("name").isNotNull()).crossJoin(F.broadcast(n_rows)).where(
-        F.col("count") > F.lit(cut) * F.col("_N")
-    )
-    w = Window.orderBy(F.col("count_estimate").desc(), F.col("name"))
-    return found.select("name", F.col("count").cast("double").alias("count_estimate")).withColumn(
-        "rank", F.row_number().over(w)
-    )
+    counts = materialize(names.where("name IS NOT NULL").groupBy("name").agg(F.count(F.lit(1)).cast("double").alias("count_estimate")))
+    total = counts.agg(F.sum("count_estimate").alias("_n"))
+    found = counts.crossJoin(F.broadcast(total)).where(F.col("count_estimate") > 0.75 * support * F.col("_n")).drop("_n")
+    # At most 4 / (3 * support) names are left to rank.
+    return found.withColumn("rank", F.row_number().over(Window.orderBy(F.col("count_estimate").desc(), "name")))
 
 
 def heavy_hitter_names(spark: SparkSession, base: str) -> DataFrame:

@@ -20,6 +20,7 @@ from biorecords.operators.verbatim import verbatim_records as unpivot_terms
 from biorecords.operators.verbatim import with_verbatim
 from biorecords.functions.text import REAL_PATTERN
 from biorecords.plans import common as C
+from biorecords.plans.pipelines import aspects
 from biorecords.session import run_dir
 from biorecords.sinks.documents import bulk_batches, read_documents, upsert_by_id, write_documents
 from biorecords.sources import tables as T
@@ -33,19 +34,19 @@ RAW_ORDER = (
 
 
 def serviceless_aspects(spark, base) -> DataFrame:
-    recs = C.records(spark, base, ("multimedia",))
-    return with_verbatim(C.with_multimedia(C.with_temporal(C.with_basic(spark, base, recs))), ["multimedia"])
+    media = C.table(spark, base, T.MULTIMEDIA)
+    return aspects(C.raw(spark, base), {"multimedia": media}, C.table(spark, base, T.VOCABULARY), C.AS_OF)
 
 
-def standard_aspects(spark, base, extensions=("multimedia",)) -> DataFrame:
-    recs = C.records(spark, base, extensions)
-    d = C.with_multimedia(C.with_temporal(C.with_basic(spark, base, recs)))
-    d = C.with_taxon(spark, base, C.with_location(spark, base, d))
-    return with_verbatim(d, [e for e in extensions])
+def standard_aspects(spark, base, *more: str) -> DataFrame:
+    """The standard aspects of every unique record, and those of the extensions named in `more`."""
+    extensions = {"multimedia": C.table(spark, base, T.MULTIMEDIA)} | {e: C.table(spark, base, f"{e}_raw") for e in more}
+    vocab, countries, taxa = (C.table(spark, base, t) for t in (T.VOCABULARY, T.COUNTRIES, T.TAXA))
+    return aspects(C.raw(spark, base), extensions, vocab, C.AS_OF, countries, taxa, C.MAX_DISTANCE)
 
 
 def measurement_aspects(spark, base) -> DataFrame:
-    return C.with_measurement(standard_aspects(spark, base, ("multimedia", "measurement")))
+    return standard_aspects(spark, base, "measurement")
 
 
 def serviceless_index_load(spark: SparkSession, base: str) -> DataFrame:

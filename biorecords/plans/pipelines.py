@@ -1,15 +1,16 @@
-"""The three end-to-end loads: raw archive records to one JSON document per unique record.
+"""The end-to-end loads: raw archive records to one JSON document per unique record.
 
-Each is a chain of `DataFrame.transform` steps that adds one struct column per
-aspect to the same row, so the aspects never have to be re-joined by id. The
-duplicate filter runs first; the caller chooses the sink.
+The duplicate filter runs first, then each interpreter adds one struct column to
+the same row, so the aspects never have to be re-joined by id and no full copy of
+the records is stored: the place and name lookups read their own few columns of
+the raw rows. The caller chooses the sink.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from biorecords.interpret.basic import interpret_basic, vocabulary_lookup
+from biorecords.interpret.basic import interpret_basic
 from biorecords.interpret.location import interpret_location
 from biorecords.interpret.measurement import interpret_measurement
 from biorecords.interpret.multimedia import interpret_multimedia
@@ -19,54 +20,56 @@ from biorecords.operators.dedup import dedup_by_id
 from biorecords.operators.documents import to_documents
 from biorecords.operators.extensions import attach_extensions
 from biorecords.operators.verbatim import with_verbatim
+from biorecords.session import run_dir
+from biorecords.sinks.documents import read_documents, write_documents
+from biorecords.sources.archive import read_archive
 
 
-def unique_records(raw: DataFrame, extensions: dict[str, DataFrame] | None = None,
-                   policy: str = "drop_conflicts") -> DataFrame:
-    """Duplicate-filtered records with their extension rows nested as `ext_<name>` arrays."""
-    records = dedup_by_id(raw, policy)
-    return attach_extensions(records, extensions) if extensions else records
+def aspects(raw: DataFrame, extensions: dict[str, DataFrame], vocab: DataFrame | None, as_of,
+            countries: DataFrame | None = None, taxa: DataFrame | None = None, max_distance: int = 1) -> DataFrame:
+    """Unique records with `basic`, `temporal`, `multimedia` and `verbatim` struct columns.
 
-
-def serviceless_aspects(records: DataFrame, vocab: DataFrame | None, as_of) -> DataFrame:
-    """Records with `basic`, `temporal`, `multimedia` and `verbatim` struct columns."""
-    lookup = vocabulary_lookup(vocab)
-    return (
-        records.transform(lambda d: interpret_basic(d, lookup=lookup))
-        .transform(lambda d: interpret_temporal(d, as_of))
-        .transform(interpret_multimedia)
-        .transform(lambda d: with_verbatim(d, extensions=[e[4:] for e in d.columns if e.startswith("ext_")]))
-    )
-
-
-def standard_aspects(records: DataFrame, vocab: DataFrame | None, countries: DataFrame, taxa: DataFrame,
-                     as_of, max_distance: int = 1) -> DataFrame:
-    """The serviceless aspects plus `location` and `taxon`."""
-    return (
-        serviceless_aspects(records, vocab, as_of)
-        .transform(lambda d: interpret_location(d, countries))
-        .transform(lambda d: interpret_taxonomy(d, taxa, max_distance=max_distance))
-    )
+    `countries` adds `location`, `taxa` adds `taxon`, and an extension named
+    `measurement` adds `measurement`.
+    """
+    d = attach_extensions(dedup_by_id(raw), extensions)
+    d = interpret_multimedia(interpret_temporal(interpret_basic(d, vocab), as_of))
+    if countries is not None:
+        d = interpret_location(d, countries, points_of=raw)
+    if taxa is not None:
+        d = interpret_taxonomy(d, taxa, max_distance, names_of=raw)
+    if "measurement" in extensions:
+        d = interpret_measurement(d)
+    return with_verbatim(d, list(extensions))
 
 
 def serviceless(raw: DataFrame, multimedia: DataFrame, vocab: DataFrame | None, as_of) -> DataFrame:
     """Documents with basic, temporal, multimedia and verbatim parts."""
-    records = unique_records(raw, {"multimedia": multimedia})
-    return to_documents(serviceless_aspects(records, vocab, as_of))
+    return to_documents(aspects(raw, {"multimedia": multimedia}, vocab, as_of))
 
 
 def standard(raw: DataFrame, multimedia: DataFrame, vocab: DataFrame | None, countries: DataFrame,
              taxa: DataFrame, as_of, max_distance: int = 1) -> DataFrame:
     """Serviceless documents plus location and taxon objects resolved against the lookups."""
-    records = unique_records(raw, {"multimedia": multimedia})
-    return to_documents(standard_aspects(records, vocab, countries, taxa, as_of, max_distance))
+    return to_documents(aspects(raw, {"multimedia": multimedia}, vocab, as_of, countries, taxa, max_distance))
 
 
 def with_measurements(raw: DataFrame, multimedia: DataFrame, measurement: DataFrame, vocab: DataFrame | None,
                       countries: DataFrame, taxa: DataFrame, as_of, max_distance: int = 1) -> DataFrame:
     """Standard documents plus a measurement object from the measurement extension."""
-    records = unique_records(raw, {"multimedia": multimedia, "measurement": measurement})
-    aspects = standard_aspects(records, vocab, countries, taxa, as_of, max_distance).transform(
-        interpret_measurement
-    )
-    return to_documents(aspects)
+    extensions = {"multimedia": multimedia, "measurement": measurement}
+    return to_documents(aspects(raw, extensions, vocab, as_of, countries, taxa, max_distance))
+
+
+def index_archive(spark: SparkSession, path: str, target: str, vocab: DataFrame | None, countries: DataFrame | None,
+                  taxa: DataFrame | None, as_of, mode: str = "error") -> DataFrame:
+    """Read the archive at `path`, a folder or a zip, write its documents to the table `target` and read them back.
+
+    Aspects whose lookup is None are left out, as is the measurement object when
+    the archive has no such extension. An archive that lacks a declared file is
+    refused before anything is written; `mode` is that of `write_documents`.
+    """
+    archive = read_archive(spark, path, work_dir=run_dir(spark, "unpacked"))
+    extensions = {name: rows for name, rows in archive.extensions.items() if name in ("multimedia", "measurement")}
+    write_documents(to_documents(aspects(archive.core, extensions, vocab, as_of, countries, taxa)), target, mode)
+    return read_documents(spark, target)

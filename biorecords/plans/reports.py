@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from biorecords.functions.text import is_blank, strip
 from biorecords.interpret.basic import BASIC_TERMS
 from biorecords.interpret.taxonomy import species_key, species_name
+from biorecords.operators.documents import document_json
 from biorecords.operators.extensions import orphan_rows
 from biorecords.operators.verbatim import raw_terms
 from biorecords.plans import common as C
@@ -55,7 +56,7 @@ def issue_frequency(spark: SparkSession, base: str) -> DataFrame:
     d = L.measurement_aspects(spark, base)
     aspects = ["basic", "temporal", "location", "taxon", "multimedia", "measurement"]
     issues = F.array_distinct(F.concat(*[F.col(f"{a}.issues") for a in aspects]))
-    per_doc = d.select(issues.alias("_issues"))
+    per_doc = C.narrow(d, issues.alias("_issues"))
     total = per_doc.agg(F.count(F.lit(1)).alias("_total"))
     counts = per_doc.select(F.explode("_issues").alias("issue")).groupBy("issue").agg(
         F.count(F.lit(1)).alias("documents")
@@ -373,10 +374,8 @@ def invalid_term_values(spark: SparkSession, base: str) -> DataFrame:
 
 
 def document_size_by_dataset(spark: SparkSession, base: str) -> DataFrame:
-    from biorecords.operators.documents import document_struct
-
     d = L.measurement_aspects(spark, base)
-    docs = d.select("dataset_key", F.to_json(document_struct(d), {"dateFormat": "yyyy-MM-dd"}).alias("json"))
+    docs = d.select("dataset_key", document_json(d).alias("json"))
     sized = docs.select("dataset_key", F.octet_length("json").cast("long").alias("bytes"))
     return sized.groupBy("dataset_key").agg(
         F.count(F.lit(1)).alias("documents"),

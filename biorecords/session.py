@@ -8,6 +8,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Folders that this process has written copies to.
+_stored: list[str] = []
+
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, memory: str = "8g") -> SparkSession:
     """A local session with AQE on, the UI off and UTC as the session time zone."""
@@ -76,10 +79,21 @@ def local_path(path: str) -> str:
 
 
 def materialize(df):
-    """Write `df` to the shared checkpoint folder and continue from the written copy.
+    """Write `df` as Parquet to the shared checkpoint folder and continue from the written copy.
 
     Cuts the lineage, so later branches read the stored rows instead of
-    recomputing them, and the copy survives the loss of any executor.
+    recomputing them, and the copy survives the loss of any executor. Readers
+    take only the columns they need, and the planner knows the copy's size.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_dir(spark, "stored")
+    df.write.parquet(path)
+    _stored.append(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def delete_stored(spark: SparkSession) -> None:
+    """Delete the copies that `materialize` has made in this process; DataFrames that read them stop working."""
+    while _stored:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_stored.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
