@@ -7,7 +7,7 @@ reduced before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from biorecords.functions.text import is_blank, strip
@@ -404,3 +404,67 @@ def cross_dataset_duplicates(spark: SparkSession, base: str) -> DataFrame:
         F.sort_array(F.collect_list("id")).alias("ids"),
     )
     return g.where(F.col("datasets") >= 2)
+
+
+def decimal_places(text: Column) -> Column:
+    """Decimal places that a published real number needs in plain notation; trailing zeros need none."""
+    parts = r"^[+-]?([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?$"
+    whole, fraction, exponent = (F.regexp_extract(text, parts, i) for i in (1, 2, 3))
+    digits = F.concat(whole, fraction)
+    significant = F.regexp_replace(digits, "0+$", "")
+    places = F.length(fraction) - F.coalesce(exponent.try_cast("bigint"), F.lit(0)) - F.length(digits) + F.length(significant)
+    return F.when(significant == "", 0).otherwise(F.greatest(places, F.lit(0))).cast("int")
+
+
+def coordinate_precision_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per dataset, how many decimals the published coordinates carry: coarse or rounded points have few."""
+    d = C.with_location(spark, base, C.records_for(spark, base, "location"))
+    d = C.narrow(d, "dataset_key", "decimalLatitude", "decimalLongitude", "location.latitude").where("latitude IS NOT NULL")
+    decimals = F.greatest(decimal_places(strip(F.col("decimalLatitude"))), decimal_places(strip(F.col("decimalLongitude"))))
+    counts = d.groupBy("dataset_key", decimals.alias("decimals")).agg(F.count(F.lit(1)).alias("records"))
+    return counts.withColumn("share", F.col("records") / F.sum("records").over(Window.partitionBy("dataset_key")))
+
+
+def measurement_unit_conversions(spark: SparkSession, base: str) -> DataFrame:
+    """Per measurement type and canonical unit, the items that convert to it and the range of converted values.
+
+    A unit is looked up as written, else in lower case; items without a known unit have no canonical one.
+    """
+    row = F.struct("unit", "canonicalUnit", "factor", "offset")
+    units = C.table(spark, base, T.UNITS)
+    exact = units.groupBy(F.col("unit").alias("_unit")).agg(F.min(row).alias("_exact"))
+    lower = units.groupBy(F.lower("unit").alias("_lower")).agg(F.min(row).alias("_any_case"))
+    d = C.with_measurement(C.records_for(spark, base, "measurement"))
+    it = _items(d, "measurement").select(C.norm_type(F.col("item.type")).alias("type"), "item.unit", "item.numericValue")
+    it = it.join(exact, F.col("unit") == F.col("_unit"), "left").join(lower, F.lower("unit") == F.col("_lower"), "left")
+    it = it.select("type", "numericValue", F.coalesce("_exact", "_any_case").alias("to"))
+    value = F.col("numericValue") * F.col("to.factor") + F.col("to.offset")
+    it = it.select("type", F.col("to.canonicalUnit").alias("canonical_unit"), F.when(F.abs(value) < float("inf"), value).alias("value"))
+    return it.groupBy("type", "canonical_unit").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.count("value").alias("numeric_items"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.avg("value").alias("mean_value"),
+    )
+
+
+def species_reporting_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Per species and year, the share of visits to its known cells that found it, whatever the recording effort.
+
+    A visit is a one-degree cell on a day with a sighting of any species. Visits
+    are counted per cell and year before they meet the species of the cell.
+    """
+    recs = C.records_for(spark, base, "temporal", "location", "taxon")
+    d = _species(C.with_taxon(spark, base, C.with_location(spark, base, C.with_temporal(recs))))
+    d = C.narrow(d, "_species", "temporal.precision", "temporal.eventStart", "location.latitude", "location.longitude")
+    d = d.where("_species IS NOT NULL AND precision = 'DAY' AND latitude IS NOT NULL AND NOT (latitude = 0 AND longitude = 0)")
+    cell = [F.floor("latitude").alias("cell_lat"), F.floor("longitude").alias("cell_lon")]
+    seen = C.narrow(d.select(F.col("_species").alias("taxonKey"), *cell, "eventStart").distinct(), "*")
+    year = F.year("eventStart").alias("year")
+    visits = seen.select("cell_lat", "cell_lon", "eventStart").distinct().groupBy("cell_lat", "cell_lon", year).agg(F.count(F.lit(1)).alias("visits"))
+    known = seen.select("taxonKey", "cell_lat", "cell_lon").distinct()
+    expected = known.join(visits, ["cell_lat", "cell_lon"]).groupBy("taxonKey", "year").agg(F.sum("visits").alias("visits"))
+    found = seen.groupBy("taxonKey", year).agg(F.count(F.lit(1)).alias("detections"))
+    out = expected.join(found, ["taxonKey", "year"], "left").fillna(0, "detections")
+    return out.withColumn("rate", F.col("detections") / F.col("visits"))

@@ -11,6 +11,7 @@ INDEXED_DOCS = "indexed_docs"
 COUNTRIES = "country_polygons"
 TAXA = "taxon_backbone"
 VOCABULARY = "term_vocabulary"
+UNITS = "measurement_units"
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:

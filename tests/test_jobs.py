@@ -46,6 +46,8 @@ def base(spark, tmp_path_factory):
     write("term_vocabulary", [("basisOfRecord", "specimen", "PRESERVED_SPECIMEN"), ("sex", "male", "MALE"), ("sex", "F", "FEMALE"), ("sex", "female", "FEMALE"),
                               ("typeStatus", "holotype", "HOLOTYPE"), ("establishmentMeans", "introduced", "INTRODUCED")], "field string, alias string, canonical string")
 
+    write("measurement_units", [("g", "kg", 0.001, 0.0), ("t", "kg", 1000.0, 0.0)], "unit string, canonicalUnit string, factor double, offset double")
+
     def box(south):
         return [[dict(lon=float(x), lat=float(y)) for x, y in ((0, south), (10, south), (10, south + 10), (0, south + 10))]]
 
@@ -185,6 +187,9 @@ EXPECTED = {
     reports.species_measurement_stats: {(2, "mass", 2, 3.0, 2**0.5, 2.0, 4.0)},
     reports.invalid_term_values: {("basisOfRecord", "nonsense", 1, 1), ("sex", "???", 2, 1)},
     reports.cross_dataset_duplicates: {(2, DAY, 5.0, 5.0, 2, 2, ("r1", "r2"))},
+    reports.coordinate_precision_summary: {("d1", 0, 2, 1.0), ("d2", 4, 1, 1.0)},
+    reports.measurement_unit_conversions: {("mass", "kg", 2, 2, 0.002, 0.004, 0.003), ("mass", None, 1, 0, None, None, None)},
+    reports.species_reporting_rate: {(2, 2001, 1, 1, 1.0)},
     index.stale_index_documents: {("old", "{}", dt.datetime(2020, 1, 1))},
 }
 
@@ -206,3 +211,20 @@ def test_reports_of_terms_and_sizes(spark, base):
     assert (sizes["d2"].documents, sizes["d2"].total_bytes, sizes["d2"].max_bytes, sizes["d2"].over_limit) == (2, sum(bytes_of), max(bytes_of), 0)
     nested = {r.id: ([m.measurementValue for m in r.ext_measurement], len(r.ext_multimedia)) for r in loads.attach_extensions_job(spark, base).collect()}
     assert nested == {"r1": (["4", "2"], 0), "r2": ([], 2), "r3": (["x"], 0), "r4": ([], 0), "r5": ([], 0)}
+
+
+def test_decimal_places(spark):
+    texts = {"12": 0, "12.00": 0, "1.2e1": 0, "12.50": 1, "-0.125": 3, "1200e-2": 0, "5e-3": 3, "0.0": 0, ".5": 1}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {r.t: r.n for r in df.select("t", reports.decimal_places(F.col("t")).alias("n")).collect()} == texts
+
+
+def test_reporting_rate_counts_visits_that_missed_the_species(spark, base, tmp_path):
+    # Two species in one cell on two days of 2001, one of them on a single day; a second cell has neither.
+    sightings = [("a", "Redus widget", "2001-05-01"), ("b", "Bluus bird", "2001-05-01"), ("c", "Bluus bird", "2001-05-02"), ("d", "Bluus bird", "2001-05-02")]
+    old = spark.read.parquet(f"{base}/occurrence_raw.parquet")
+    new = spark.createDataFrame([(*s, "5", "5") for s in sightings], "id string, scientificName string, eventDate string, decimalLatitude string, decimalLongitude string")
+    old.limit(0).unionByName(new, allowMissingColumns=True).write.parquet(f"{tmp_path}/occurrence_raw.parquet")
+    for t in ("country_polygons", "taxon_backbone"):
+        spark.read.parquet(f"{base}/{t}.parquet").write.parquet(f"{tmp_path}/{t}.parquet")
+    assert {tuple(r) for r in reports.species_reporting_rate(spark, str(tmp_path)).collect()} == {(2, 2001, 2, 1, 0.5), (6, 2001, 2, 2, 1.0)}
