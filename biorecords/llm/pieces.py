@@ -15,6 +15,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -248,24 +249,55 @@ def encode(spark: SparkSession, encoder: Encoder, text: str | Column = "text") -
     return ids(text)
 
 
+class Decoder:
+    """Spells the texts of piece ids."""
+
+    def __init__(self, model: PieceModel):
+        self.size = np.array([len(t) for t in model.texts])
+        self.first = np.cumsum(self.size) - self.size
+        self.data = np.frombuffer(b"".join(model.texts), np.uint8)
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        out = []
+        for a in range(0, len(ids), 256):
+            part = ids.slice(a, 256)
+            flat = part.flatten().to_numpy()
+            n = np.array([0 if x is None else x for x in part.value_lengths().to_pylist()], np.int64)
+            body = self.data[ranges(self.first[flat], self.size[flat])].tobytes()
+            ends = np.append(0, np.cumsum(self.size[flat]))[np.append(0, np.cumsum(n))].tolist()
+            for start, stop, valid in zip(ends, ends[1:], part.is_valid().to_pylist()):
+                out.append(body[start:stop].removeprefix(b" ").decode(errors="replace") if valid else None)
+        return pa.array(out, pa.string())
+
+
 def decode(spark: SparkSession, model: PieceModel, ids: str | Column = "ids") -> Column:
     """The text that an array of piece ids spells. Ids without text, such as marks of beginning and end, add none."""
-    size = np.array([len(t) for t in model.texts])
-    shared = spark.sparkContext.broadcast((np.frombuffer(b"".join(model.texts), np.uint8), np.cumsum(size) - size, size))
+    shared = spark.sparkContext.broadcast(Decoder(model))
 
     @F.arrow_udf("string")
     def text(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        data, first, size = shared.value
         for array in arrays:
-            out = []
-            for a in range(0, len(array), 256):
-                part = array.slice(a, 256)
-                flat = part.flatten().to_numpy()
-                n = np.array([0 if x is None else x for x in part.value_lengths().to_pylist()], np.int64)
-                body = data[ranges(first[flat], size[flat])].tobytes()
-                ends = np.append(0, np.cumsum(size[flat]))[np.append(0, np.cumsum(n))].tolist()
-                for a, b, valid in zip(ends, ends[1:], part.is_valid().to_pylist()):
-                    out.append(body[a:b].removeprefix(b" ").decode(errors="replace") if valid else None)
-            yield pa.array(out, pa.string())
+            yield shared.value.decode(array)
 
     return text(ids)
+
+
+def encode_and_verify(spark: SparkSession, encoder: Encoder, text: str | Column = "text") -> Column:
+    """`struct<ids, exact>`: the piece ids of a text, and whether they decode to that very text.
+
+    Both directions run in one Python process per task, a slice of the texts at a time.
+    """
+    shared = spark.sparkContext.broadcast((encoder, Decoder(encoder.model)))
+
+    @F.arrow_udf("ids array<int>, exact boolean")
+    def verified(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = shared.value
+        for array in texts:
+            ids, exact = [], []
+            for rows in slices([pa.record_batch([array], names=["text"])]):
+                ids.append(encoder.encode(rows["text"]))
+                same = pc.equal(decoder.decode(ids[-1]), rows["text"].cast(pa.string()))
+                exact.append(pc.fill_null(same, True))
+            yield pa.StructArray.from_arrays([pa.concat_arrays(ids), pa.concat_arrays(exact)], names=["ids", "exact"])
+
+    return verified(text)

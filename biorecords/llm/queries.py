@@ -12,7 +12,7 @@ from biorecords.llm.language import identify_language, learn_languages
 from biorecords.llm.lines import remove_repeated_lines
 from biorecords.llm.near_duplicates import near_duplicates
 from biorecords.llm.personal_data import BASE_KINDS, find_personal_data
-from biorecords.llm.pieces import decode, encode, fit_encoder, read_pieces
+from biorecords.llm.pieces import encode_and_verify, fit_encoder, read_pieces
 from biorecords.llm.quality import quality_verdicts
 from biorecords.llm.sharding import shard_documents
 from biorecords.llm.substrings import remove_repeated_passages
@@ -93,10 +93,9 @@ def benchmark_overlap(spark: SparkSession, base: str) -> DataFrame:
 
 def piece_encoding(spark: SparkSession, base: str) -> DataFrame:
     """Piece ids of each document, and whether they decode to its exact text."""
-    docs, model = _documents(spark, base), read_pieces()
-    encoded = docs.select("doc_id", "text", encode(spark, fit_encoder(docs, model)).alias("ids"))
-    exact = F.col("text").eqNullSafe(decode(spark, model)).alias("exact")
-    return encoded.select("doc_id", F.coalesce(F.size("ids"), F.lit(0)).cast("long").alias("n_pieces"), "ids", exact)
+    docs = _documents(spark, base)
+    encoded = docs.select("doc_id", encode_and_verify(spark, fit_encoder(docs, read_pieces())).alias("e")).select("doc_id", "e.*")
+    return encoded.select("doc_id", F.coalesce(F.size("ids"), F.lit(0)).cast("long").alias("n_pieces"), "ids", "exact")
 
 
 def language_model_scores(spark: SparkSession, base: str) -> DataFrame:

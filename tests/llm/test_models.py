@@ -167,3 +167,15 @@ def test_rare_words_are_joined(spark, monkeypatch):
     for k, r in whole.items():
         assert split[k].n_known == r.n_known and split[k].base_score == pytest.approx(r.base_score)
         assert split[k].score == pytest.approx(r.base_score)
+
+
+def test_round_trip_is_verified(spark):
+    texts = ["", None, "two  words\nand a line", "日本 \x00 é", "x" * 300]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = pieces.read_pieces()
+    encoder = pieces.fit_encoder(docs, model)
+    out = docs.select("doc_id", pieces.encode_and_verify(spark, encoder).alias("e"), pieces.encode(spark, encoder).alias("ids")).orderBy("doc_id").collect()
+    assert all(r.e.exact and r.e.ids == r.ids for r in out)
+    encoder.model.texts[out[2].ids[0]] = b"?"  # a model that spells one piece wrongly
+    wrong = docs.select("doc_id", pieces.encode_and_verify(spark, encoder).alias("e")).where("NOT e.exact").collect()
+    assert 2 in [r.doc_id for r in wrong] and not {0, 1} & {r.doc_id for r in wrong}
