@@ -11,12 +11,23 @@ _LOCAL = r"[A-Za-z0-9._%+-]"
 # A number up to 255, without its leading zeros.
 _BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{0,2})"
 
+# Countries by the length of their account numbers, without spaces.
+_IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_IBAN = "|".join(rf"(?:{c.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n - 4}}}" for n, c in _IBAN_COUNTRIES.items())
+
 
 @dataclass(frozen=True)
 class Kind:
     """`pattern` finds candidates; `marker` is a cheap pattern that any text with a candidate matches.
 
     Repetitions are possessive and start only where a run starts, so long runs take linear time and no stack.
+    With `head`, a match is only the first `head` characters of a candidate, and group 1 is all of it: so one
+    that fails its check doesn't hide another that starts inside it.
     """
 
     name: str
@@ -24,6 +35,7 @@ class Kind:
     pattern: str
     score: float
     context: str
+    head: int | None = None
 
 
 KINDS = [
@@ -32,7 +44,7 @@ KINDS = [
     # Fewer than 13 digits are never a card, so shorter runs aren't proposed at all.
     Kind("card", r"[0-9][\x20-]?[0-9][\x20-]?[0-9]", r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){12,}+", 0.8, r"card|visa|credit|pay"),
     Kind("phone", r"\+[0-9]", r"\+[0-9][\x20().0-9-]+[0-9]", 0.7, r"phone|call|tel|mobile|fax"),
-    Kind("iban", r"[A-Z]{2}[0-9]{2}", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", 0.9, r"iban|bank|account|transfer"),
+    Kind("iban", r"[A-Z]{2}[0-9]{2}", rf"(?<![A-Za-z0-9])(?=({_IBAN})(?![A-Za-z0-9]))[A-Z]{{2}}[0-9]{{2}}", 0.9, r"iban|bank|account|transfer", head=4),
 ]
 BASE_KINDS = ["email", "ip", "card", "phone"]
 # Code points before and after a span that may hold its context words, and what one adds to the score.
@@ -76,23 +88,26 @@ _SPANS = "array<struct<kind:string,start:int,stop:int,score:double>>"
 
 
 def _spans(text: Column, kind: Kind) -> Column:
-    """Confirmed spans of one kind. A span starts behind all text and matches before it."""
+    """Confirmed spans of one kind. A candidate starts behind all text and matches before it."""
     found = F.arrays_zip(
-        F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("value"), F.split(text, kind.pattern).alias("before")
-    )
-    placed = F.aggregate(
-        found,
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<value:string,start:int,stop:int>>").alias("out")),
-        lambda s, x: F.struct(
-            (s["at"] + F.length(x["before"]) + F.coalesce(F.length(x["value"]), F.lit(0))).alias("at"),
-            F.when(x["value"].isNotNull() & _valid(kind.name, x["value"]), F.concat(s["out"], F.array(F.struct(
-                x["value"].alias("value"), (s["at"] + F.length(x["before"])).alias("start"),
-                (s["at"] + F.length(x["before"]) + F.length(x["value"])).alias("stop"),
-            )))).otherwise(s["out"]).alias("out"),
-        ),
-        lambda s: s["out"],
+        F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(1 if kind.head else 0)).alias("value"), F.split(text, kind.pattern).alias("before")
     )
 
+    def step(s: Column, x: Column) -> Column:
+        start, size = s["at"] + F.length(x["before"]), F.length(x["value"])
+        good = x["value"].isNotNull() & _valid(kind.name, x["value"])
+        if kind.head:
+            good = (start >= s["free"]) & good
+        span = F.struct(x["value"].alias("value"), start.alias("start"), (start + size).alias("stop"))
+        return F.struct(
+            (start + (F.lit(kind.head) if kind.head else F.coalesce(size, F.lit(0)))).alias("at"),
+            (F.when(good, start + size).otherwise(s["free"]) if kind.head else s["free"]).alias("free"),
+            F.when(good, F.concat(s["out"], F.array(span))).otherwise(s["out"]).alias("out"),
+        )
+
+    none = F.array().cast("array<struct<value:string,start:int,stop:int>>")
+    placed = F.aggregate(found, F.struct(F.lit(0).alias("at"), F.lit(0).alias("free"), none.alias("out")), step, lambda s: s["out"])
+
     def scored(x: Column) -> Column:
         begin = F.greatest(x["start"] - CONTEXT_CHARS, F.lit(0))
         near = F.concat_ws(

@@ -100,3 +100,19 @@ def test_accounts_and_context(spark):
     out = {r.doc_id: r.spans for r in find_personal_data(df).collect()}
     assert [(s.kind, s.start, s.stop, s.score) for s in out[1]] == [("iban", 6, 33, 1.0)]
     assert out[2] == [] and out[3][0].score > out[4][0].score
+
+
+def test_accounts_inside_sentences(spark):
+    # Published sample account numbers in made-up sentences.
+    german, british, belgian = "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "BE68 5390 0754 7034"
+    texts = {
+        "DE89370400440532013000 Please pay": ["DE89370400440532013000"],
+        f"{german} BIC COBADEFFXXX": [german],
+        f"é {german} I said, {british} 250 EUR": [german, british],
+        f"{british} {belgian} {german} 12": [british, belgian, german],
+        f"form BE12 {german} A": [german],
+        f"{german}1 {british}X X{british} DE89 3704": [],
+    }
+    df = spark.createDataFrame([(t,) for t in texts], "text string").withColumn("doc_id", F.col("text"))
+    for r in find_personal_data(df).collect():
+        assert [r.doc_id[s.start : s.stop] for s in r.spans if s.kind == "iban"] == texts[r.doc_id], r.doc_id
