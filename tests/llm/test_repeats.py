@@ -103,6 +103,18 @@ def test_lines_equal_comparison_of_all_runs(spark, window):
     assert out.select("row.*").columns == df.columns
 
 
+def test_single_lines_go_when_long_or_common(spark):
+    long, short, common = "a notice of nine words that stands between others", "Thank you.", "Read more"
+    texts = [f"own {i}\n{long}\n\nnext {i}\n{short}\nlast {i}" for i in range(3)]
+    texts += [f"{long}\n{short}\n{common}\n{long}", None] + [f"top {i}\n{common}\nend {i}" for i in range(250)]
+    df = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)] + [(None, f"{long}\nx", "x", 1)], SCHEMA).repartition(5)
+    out = {r.row.doc_id: r for r in remove_repeated_lines(df).collect()}
+    assert out[0].kept_text == texts[0] and out[None].kept_text == f"{long}\nx" and out[4].kept_text is None
+    assert all(out[i].kept_text == f"own {i}\n\nnext {i}\n{short}\nlast {i}" for i in (1, 2))
+    assert out[3].kept_text == f"{short}\n{common}" and out[3].n_removed == 2
+    assert all(out[i + 5].kept_text == f"top {i}\nend {i}" for i in range(250))
+
+
 def test_kept_text_hash_matches_words(spark):
     df = spark.createDataFrame([(1, " Aé  b\tc ")], "doc_id long, text string")
     got = remove_repeated_passages(df).select(F.sha2("kept_text", 256).alias("h")).first().h
