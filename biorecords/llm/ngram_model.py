@@ -1,15 +1,19 @@
 """A backoff language model as a weighted automaton, learned from a corpus and run over texts.
 
-Frequent n-grams are states. From a state, a word that often follows it has an arc with a discounted
+N-grams seen twice are states. From a state, a word that was seen twice behind it has an arc with a discounted
 probability; any other word takes the failure arc, with a weight, to the state without the first word, and so on
-down to the root, where every word has an arc. Single words can be too many for one machine, so the arcs of rare
-words stay in a table: texts list theirs, and a join adds their probabilities.
+down to the root, where every word has an arc.
+
+What a walk adds up can be dealt to the n-grams of a text: each one's weight is its arc's, less what the walk
+would have paid without that arc, plus the failure weight of its own state. With an arc behind that state, the
+next n-gram's weight takes the failure weight off again. So a text's score is a plain sum over a table of
+n-grams. The frequent ones go to the tasks; texts list the others, and a join adds their weights.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +27,10 @@ _U = np.uint64
 
 # Words with at least this share of all tokens go to the tasks; there can be a million at most.
 WORD_SHARE = 1e-6
-# Longer n-grams need this share to be states or arcs; there can be 100,000 of each length at most.
+# So do longer n-grams with this share; there can be 100,000 of each length at most.
 GRAM_SHARE = 1e-5
+# Longer n-grams are part of the model from this count on, however large the corpus is.
+LEAST_COUNT = 2
 ORDER = 3
 # Taken off the count of every arc, for the words that were not seen behind its state.
 DISCOUNT = 0.5
@@ -42,25 +48,36 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tokens, np.arange(len(tokens)) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
-def _longer(grams: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """Keys of n-grams one word longer: `grams` are those before `tokens`."""
-    return mix(grams * _U(0x9E3779B97F4A7C15) + tokens)
+def _longer(before: np.ndarray, rest: np.ndarray) -> np.ndarray:
+    """Keys of n-grams, from the keys of what is left without the last and without the first word."""
+    return mix(before * _U(0x9E3779B97F4A7C15) + rest)
+
+
+def _grams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """For each length, the key of the n-gram that ends at each token; then the place of each token in its text."""
+    tokens, place = _tokens(texts)
+    grams = [tokens]
+    for _ in range(order - 1):
+        grams.append(_longer(np.append(_U(0), grams[-1][:-1]), grams[-1]))
+    return grams, place
 
 
 def _counted(pairs: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    before, word = (np.concatenate(x) for x in zip(*pairs))
-    _, first, n = np.unique(_longer(before, word), return_index=True, return_counts=True)
-    return pa.RecordBatch.from_arrays([signed(before[first]), signed(word[first]), pa.array(n.astype(np.int64))], names=["before", "word", "n"])
+    before, rest = (np.concatenate(x) for x in zip(*pairs))
+    _, first, n = np.unique(_longer(before, rest), return_index=True, return_counts=True)
+    return pa.RecordBatch.from_arrays([signed(before[first]), signed(rest[first]), pa.array(n.astype(np.int64))], names=["before", "rest", "n"])
 
 
-def _count(grams: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]):
-    """Count pairs of a state and a word over some millions of tokens at a time."""
+def _count(k: int):
+    """Count n-grams of `k` words, each given by those without its last and without its first word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for rows in slices(batches):
-            held.append(grams(rows["text"]))
-            size += len(held[-1][0])
+            grams, place = _grams(rows["text"], max(k - 1, 1))
+            at = np.flatnonzero(place >= k - 1)
+            held.append((grams[-1][at - 1] if k > 1 else np.zeros(len(at), _U), grams[-1][at]))
+            size += len(at)
             if size >= COUNTED_TOKENS:
                 yield _counted(held)
                 held, size = [], 0
@@ -70,53 +87,30 @@ def _count(grams: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]):
     return run
 
 
-@dataclass
-class Automaton:
-    """Arcs and failure weights as base-10 logarithms, by n-gram length from 2 on, and the root's frequent words."""
-
-    words: Lookup
-    word_weight: np.ndarray
-    arcs: list[tuple[Lookup, np.ndarray]] = field(default_factory=list)
-    failures: list[tuple[Lookup, np.ndarray]] = field(default_factory=list)
-
-    def run(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
-        """For each token its weight, its weight at the root, and whether it is rare; then tokens and places.
-
-        The state after a word is the longest known n-gram that ends there, so what a walk from left to right
-        would meet at each word is found for all words at once. Rare words have no weight for their own arc.
-        """
-        tokens, place = _tokens(texts)
-        grams = [tokens]
-        for _ in self.arcs:
-            grams.append(_longer(np.append(_U(0), grams[-1][:-1]), tokens))
-        weight, open_ = np.zeros(len(tokens)), np.ones(len(tokens), bool)
-        for k in range(len(self.arcs), 0, -1):
-            at = np.flatnonzero(open_ & (place >= k))
-            lookup, value = self.arcs[k - 1]
-            arc = lookup(grams[k][at])
-            weight[at[arc >= 0]] += value[arc[arc >= 0]]
-            open_[at[arc >= 0]] = False
-            at = at[arc < 0]
-            lookup, value = self.failures[k - 1]
-            state = lookup(grams[k - 1][at - 1])
-            weight[at[state >= 0]] += value[state[state >= 0]]
-        word = self.words(tokens)
-        root = np.where(word >= 0, self.word_weight[word] if len(self.word_weight) else 0.0, 0.0)
-        weight[open_] += root[open_]
-        return weight, root, word < 0, tokens, place
+def _named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the key of each n-gram."""
+    for rows in batches:
+        before, rest = (rows[c].to_numpy().view(_U) for c in ("before", "rest"))
+        yield pa.RecordBatch.from_arrays([signed(_longer(before, rest)), *rows.columns], names=["gram", "before", "rest", "n"])
 
 
 @dataclass
 class LanguageModel:
-    """`counts` is a table `(word, n)` of hashed words; `tokens` and `distinct` are its sum and size."""
+    """`weights` holds a table `(gram, base, weight)` for each length of n-grams, `frequent` its frequent rows.
+
+    `base` is the base-10 logarithm of a single word's probability, `weight` what an n-gram adds to a score.
+    `tokens` and `distinct` are the numbers of words and of different words.
+    """
 
-    counts: DataFrame
+    weights: list[DataFrame]
+    frequent: list[tuple[Lookup, np.ndarray, np.ndarray]]
     tokens: int
     distinct: int
-    automaton: Automaton
 
-    def root_weight(self, n: Column) -> Column:
-        return F.log10((n + 0.5) / (self.tokens + 0.5 * (self.distinct + 1)))
+    @property
+    def unseen(self) -> float:
+        """The base-10 logarithm of the probability of a word that was never counted."""
+        return float(np.log10(0.5 / (self.tokens + 0.5 * (self.distinct + 1))))
 
 
 def learn(docs: DataFrame, order: int = ORDER, text: str = "text") -> LanguageModel:
@@ -126,54 +120,41 @@ def learn(docs: DataFrame, order: int = ORDER, text: str = "text") -> LanguageMo
     token, also a null or empty one. The weights of all words behind a state sum to 1, one unseen word included.
     """
     docs = docs.select(F.col(text).alias("text"))
-    schema = "before long, word long, n long"
-
-    def single(texts: pa.Array):
-        tokens, _ = _tokens(texts)
-        return np.zeros(len(tokens), _U), tokens
-
-    counts = stored(docs.mapInArrow(_count(single), schema).groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-
-    def fetched(df: DataFrame, *columns: str) -> list[np.ndarray]:
-        table = df.toArrow()
-        return [table[c].to_numpy().view(_U) for c in columns] + [table["n"].to_numpy().astype(np.float64)]
-
-    keys, n = fetched(counts.where(F.col("n") >= WORD_SHARE * total), "word")
-    share = (n + 0.5) / (total + 0.5 * (distinct + 1))
-    automaton = Automaton(Lookup(keys), np.log10(share))
-
-    often = n >= GRAM_SHARE * total
-    known, known_n, lower = keys[often], n[often], share[often]
-    last: np.ndarray | None = None
-    for k in range(2, order + 1):
-        lookup = docs.sparkSession.sparkContext.broadcast(Lookup(known))
-
-        def longer(texts: pa.Array, k=k, lookup=lookup):
-            # An n-gram can only be frequent if both its parts without one end are.
-            tokens, place = _tokens(texts)
-            grams = tokens
-            for _ in range(k - 2):
-                grams = _longer(np.append(_U(0), grams[:-1]), tokens)
-            is_known = (lookup.value(grams) >= 0) & (place >= k - 2)
-            at = np.flatnonzero(is_known[1:] & is_known[:-1] & (place[1:] >= k - 1)) + 1
-            return grams[at - 1], tokens[at]
-
-        found = docs.mapInArrow(_count(longer), schema).groupBy("before", "word").agg(F.sum("n").alias("n"))
-        before, word, n = fetched(found.where(F.col("n") >= GRAM_SHARE * total), "before", "word")
-        state = Lookup(known)(before)
-        probability = (n - DISCOUNT) / known_n[state]
-        # The same word's weight behind the state that the failure arc leads to.
-        shorter = word if last is None else _longer(last[state], word)
-        below = lower[Lookup(known)(shorter)]
-        states, own = np.unique(state, return_inverse=True)
-        left = 1.0 - np.bincount(own, probability, minlength=len(states))
-        left /= np.maximum(1 - np.bincount(own, below, minlength=len(states)), 1e-12)
-        grams = _longer(before, word)
-        automaton.arcs.append((Lookup(grams), np.log10(probability)))
-        automaton.failures.append((Lookup(known[states]), np.log10(np.maximum(left, 1e-12))))
-        known, known_n, lower, last = grams, n, probability, word
-    return LanguageModel(counts, total, distinct, automaton)
+    # Each n-gram's count, its probability behind its state, and that of its last word behind the next shorter state.
+    arcs: list[DataFrame] = []
+    failures: list[DataFrame] = []
+    total = distinct = 0
+    for k in range(1, order + 1):
+        found = docs.mapInArrow(_count(k), "before long, rest long, n long").groupBy("before", "rest").agg(F.sum("n").alias("n"))
+        if k == 1:
+            counts = stored(found.select(F.col("rest").alias("gram"), "n"), "word-counts")
+            total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+            p = (F.col("n") + 0.5) / (total + 0.5 * (distinct + 1))
+            arcs.append(counts.select("gram", "n", p.alias("p")))
+            continue
+        found = found.where(F.col("n") >= LEAST_COUNT).mapInArrow(_named, "gram long, before long, rest long, n long")
+        state = arcs[-1].select(F.col("gram").alias("before"), F.col("n").alias("state_n"))
+        shorter = arcs[-1].select(F.col("gram").alias("rest"), F.col("p").alias("below"))
+        p = (F.col("n") - DISCOUNT) / F.col("state_n")
+        found = stored(found.join(state, "before").join(shorter, "rest").select("gram", "before", "n", p.alias("p"), "below"), "arcs")
+        left = F.greatest((1 - F.sum("p")) / F.greatest(1 - F.sum("below"), F.lit(1e-12)), F.lit(1e-12))
+        failures.append(stored(found.groupBy("before").agg(F.log10(left).alias("failure")), "failures"))
+        arcs.append(found)
+
+    weights, frequent = [], []
+    for k, arc in enumerate(arcs):
+        weight = F.log10("p")
+        if k > 0:
+            arc = arc.join(failures[k - 1], "before")
+            weight -= F.log10("below") + F.col("failure")
+        if k < len(failures):
+            arc = arc.join(failures[k].select(F.col("before").alias("gram"), F.col("failure").alias("own")), "gram", "left")
+            weight += F.coalesce("own", F.lit(0.0))
+        base = F.log10("p") if k == 0 else F.lit(0.0)
+        weights.append(stored(arc.select("gram", "n", base.alias("base"), weight.alias("weight")), "weights"))
+        often = weights[-1].where(F.col("n") >= (GRAM_SHARE if k else WORD_SHARE) * total).toArrow()
+        frequent.append((Lookup(often["gram"].to_numpy().view(_U)), often["base"].to_numpy(), often["weight"].to_numpy()))
+    return LanguageModel(weights, frequent, total, distinct)
 
 
 def score(docs: DataFrame, model: LanguageModel, key: str | Column = "doc_id", text: str = "text") -> DataFrame:
@@ -182,28 +163,45 @@ def score(docs: DataFrame, model: LanguageModel, key: str | Column = "doc_id", t
     `score` is the automaton's base-10 log-probability of the text and its end, `base_score` that of single words
     alone, and `n_known` the number of tokens that the model has counted. Null texts count as empty.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model.automaton)
+    shared = docs.sparkSession.sparkContext.broadcast(model.frequent)
     rows = docs.select((F.col(key) if isinstance(key, str) else key).alias("key"), F.col(text).alias("text"))
     rows = rows.withColumn("row", F.monotonically_increasing_id())
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
-            weight, root, rare, tokens, place = shared.value.run(rows["text"])
+            grams, place = _grams(rows["text"], len(shared.value))
             first = np.flatnonzero(place == 0)
-            sums = [np.add.reduceat(x, first) for x in (weight, root, (~rare).astype(np.int64))]
-            size = np.diff(np.append(first, len(tokens)))
-            offsets = np.append(0, np.cumsum(np.add.reduceat(rare.astype(np.int64), first))).astype(np.int32)
-            listed = pa.ListArray.from_arrays(pa.array(offsets), signed(tokens[rare]))
+            size = np.diff(np.append(first, len(place)))
+            known, base, weight = np.zeros(len(place), np.int64), np.zeros(len(place)), np.zeros(len(place))
+            listed = []
+            for k, (lookup, bases, weights) in enumerate(shared.value):
+                at = lookup(grams[k])
+                found = np.flatnonzero((at >= 0) & (place >= k))
+                base[found] += bases[at[found]]
+                weight[found] += weights[at[found]]
+                if k == 0:
+                    known[found] = 1
+                other = (at < 0) & (place >= k)
+                offsets = np.append(0, np.cumsum(np.add.reduceat(other.astype(np.int64), first))).astype(np.int32)
+                listed.append(pa.ListArray.from_arrays(pa.array(offsets), signed(grams[k][other])))
+            sums = [pa.array(np.add.reduceat(x, first)) for x in (known, base, weight)]
             yield pa.RecordBatch.from_arrays(
-                [rows["key"], rows["row"], pa.array(size), pa.array(sums[2]), pa.array(sums[1]), pa.array(sums[0]), listed],
-                names=["key", "row", "n_tokens", "n_known", "base_score", "score", "rare"],
+                [rows["key"], rows["row"], pa.array(size), *sums, *listed],
+                names=["key", "row", "n_tokens", "n_known", "base_score", "score", *lists],
             )
 
-    schema = f"key {rows.schema['key'].dataType.simpleString()}, row long, n_tokens long, n_known long, base_score double, score double, rare array<long>"
-    walked = stored(rows.mapInArrow(walk, schema), "walked")
-    rare = walked.select("row", F.explode("rare").alias("word")).join(model.counts, "word", "left")
-    rare = rare.groupBy("row").agg(F.sum(model.root_weight(F.coalesce("n", F.lit(0)))).alias("more"), F.count("n").alias("known"))
-    more, known = F.coalesce("more", F.lit(0.0)), F.coalesce("known", F.lit(0))
-    return walked.drop("rare").join(rare, "row", "left").select(
-        "key", "n_tokens", (F.col("n_known") + known).alias("n_known"), (F.col("base_score") + more).alias("base_score"), (F.col("score") + more).alias("score")
-    )
+    lists = [f"grams_{k + 1}" for k in range(len(model.weights))]
+    schema = f"key {rows.schema['key'].dataType.simpleString()}, row long, n_tokens long, n_known long, base_score double, score double"
+    walked = stored(rows.mapInArrow(walk, schema + "".join(f", {x} array<long>" for x in lists)), "walked")
+    parts = [walked.select("row", "n_known", "base_score", "score")]
+    for k, (name, weights) in enumerate(zip(lists, model.weights)):
+        # A word that was never counted still has a weight; a longer n-gram without an arc adds nothing.
+        found = walked.select("row", F.explode(name).alias("gram")).join(weights, "gram", "inner" if k else "left")
+        unseen = F.lit(0.0 if k else model.unseen)
+        known = F.col("n").isNotNull().cast("long") if k == 0 else F.lit(0).cast("long")
+        parts.append(found.select("row", known.alias("n_known"), F.coalesce("base", unseen).alias("base_score"), F.coalesce("weight", unseen).alias("score")))
+    sums = [F.sum(c).alias(c) for c in ("n_known", "base_score", "score")]
+    summed = parts[0]
+    for part in parts[1:]:
+        summed = summed.union(part.groupBy("row").agg(*sums))
+    return walked.select("key", "row", "n_tokens").join(summed.groupBy("row").agg(*sums), "row").drop("row")

@@ -4,7 +4,6 @@ import re
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -139,25 +138,58 @@ def test_scores_and_counts(spark):
 
 
 def test_weights_behind_a_state_sum_to_one(spark):
-    df = frame(spark, ["a b a c a b", "b a b c", "c a b a", "a b c a b a"] * 3)
-    model = ngram_model.learn(df)
+    texts = ["a b a c a b", "b a b c", "c a b a", "a b c a b a"] * 3
+    counts = counted(texts)
+    model = ngram_model.learn(frame(spark, texts))
     vocabulary = ["a", "b", "c", "unseen"]
     for history in ["", "a", "b", "a b", "b a", "c a", "c c"]:
         rows = spark.createDataFrame([(w, f"{history} {w}") for w in vocabulary] + [("", history)], "doc_id string, text string")
         out = {r.key: r.score for r in ngram_model.score(rows, model).collect()}
-        prefix = weight_without_end(model, history)
-        ends = {w: weight_without_end(model, f"{history} {w}") for w in vocabulary}
+        prefix = walked(counts, history)[:-1].sum()
+        ends = {w: walked(counts, f"{history} {w}")[:-1].sum() for w in vocabulary}
+        assert all(out[w] == pytest.approx(walked(counts, f"{history} {w}").sum()) for w in vocabulary)
         assert sum(10 ** (ends[w] - prefix) for w in vocabulary) + 10 ** (out[""] - prefix) == pytest.approx(1)
 
 
-def weight_without_end(model, text):
-    """Log-probability of the words of `text` alone."""
-    weight, _, rare, _, _ = model.automaton.run(pa.array([text]))
-    unseen = math.log10(0.5 / (model.tokens + 0.5 * (model.distinct + 1)))
-    return weight[:-1].sum() + unseen * rare[:-1].sum()
+def counted(texts):
+    """Counts of all runs of one to three tokens."""
+    lists = [tokens(t) for t in texts]
+    return Counter(tuple(t[i : i + k]) for t in lists for k in (1, 2, 3) for i in range(len(t) - k + 1))
 
 
-def test_rare_words_are_joined(spark, monkeypatch):
+def walked(counts, text):
+    """Log-probability of each token, by a walk from state to state over the n-grams seen twice."""
+    single = {g[0]: n for g, n in counts.items() if len(g) == 1}
+    arcs = {}
+    for g, n in counts.items():
+        if len(g) > 1 and n >= 2:
+            arcs.setdefault(g[:-1], {})[g[-1]] = (n - 0.5) / counts[g[:-1]]
+
+    def probability(state, word):
+        if not state:
+            return (single.get(word, 0) + 0.5) / (sum(single.values()) + 0.5 * (len(single) + 1))
+        behind = arcs.get(state, {})
+        if word in behind:
+            return behind[word]
+        left = (1 - sum(behind.values())) / (1 - sum(probability(state[1:], w) for w in behind))
+        return left * probability(state[1:], word)
+
+    t = tokens(text)
+    return np.array([math.log10(probability(tuple(t[max(0, i - 2) : i]), w)) for i, w in enumerate(t)])
+
+
+def test_ngrams_seen_twice_count_at_any_size(spark):
+    pair = ["some rare pair", "some rare pair again"]
+    texts = pair + [f"w{i % 90} x{i % 70} y{i % 110} z{i}" for i in range(60_000)]
+    few = frame(spark, [*pair, "rare pair"])
+    model = ngram_model.learn(frame(spark, texts))
+    counts = counted(texts)
+    for r in ngram_model.score(few, model).collect():
+        assert r.score == pytest.approx(walked(counts, [*pair, "rare pair"][r.key]).sum())
+        assert r.score > r.base_score + 3
+
+
+def test_rare_ngrams_are_joined(spark, monkeypatch):
     texts = [f"the w{i % 40} of w{i % 7}" for i in range(200)] + [None]
     df = frame(spark, texts)
     whole = {r.key: r for r in ngram_model.score(df, ngram_model.learn(df)).collect()}
@@ -166,7 +198,7 @@ def test_rare_words_are_joined(spark, monkeypatch):
     split = {r.key: r for r in ngram_model.score(df, ngram_model.learn(df)).collect()}
     for k, r in whole.items():
         assert split[k].n_known == r.n_known and split[k].base_score == pytest.approx(r.base_score)
-        assert split[k].score == pytest.approx(r.base_score)
+        assert split[k].score == pytest.approx(r.score)
 
 
 def test_round_trip_is_verified(spark):
