@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from biorecords.llm.decontaminate import benchmark_overlap, contaminated
 from biorecords.llm.lines import remove_repeated_lines
 from biorecords.llm.near_duplicates import near_duplicates
-from biorecords.llm.pieces import encode, fit_encoder, read_pieces
+from biorecords.llm.pieces import encode_and_verify, fit_encoder, read_pieces
 from biorecords.llm.quality import quality_verdicts
 from biorecords.llm.storage import stored
 from biorecords.sources.tables import read_table
@@ -44,9 +44,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, base: str) -> DataFr
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Piece ids of each document."""
+    """Piece ids of each document, and whether they decode to its exact text."""
     encoder = fit_encoder(docs, read_pieces())
-    return docs.select("doc_id", "lang", "source", encode(spark, encoder).alias("ids"))
+    encoded = docs.select("doc_id", "lang", "source", encode_and_verify(spark, encoder).alias("e"))
+    return encoded.select("doc_id", "lang", "source", "e.ids", "e.exact")
 
 
 STAGES = [

@@ -25,6 +25,6 @@ def test_stages_take_effect_and_keep_columns(spark, tmp_path):
     assert lines[41].n_chars == len(lines[41].text)
     assert set(lines) - set(after["near dedup"]) == {31}
     assert set(after["near dedup"]) - set(after["decontamination"]) == {33}
-    assert all(r.ids for r in after["piece encoding"].values())
+    assert all(r.ids and r.exact for r in after["piece encoding"].values())
     empty = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     assert all(stage(spark, empty, str(tmp_path)).count() == 0 for _, stage in corpus_pipeline.STAGES)
