@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from biorecords.llm import ngram_model
@@ -10,12 +13,15 @@ from biorecords.llm.decontaminate import benchmark_overlap as overlap_with
 from biorecords.llm.decontaminate import contaminated
 from biorecords.llm.language import identify_language, learn_languages
 from biorecords.llm.lines import remove_repeated_lines
+from biorecords.llm.mixing import mix_sources
 from biorecords.llm.near_duplicates import near_duplicates
 from biorecords.llm.personal_data import BASE_KINDS, find_personal_data
 from biorecords.llm.pieces import encode_and_verify, fit_encoder, read_pieces
 from biorecords.llm.quality import quality_verdicts
 from biorecords.llm.sharding import shard_documents
+from biorecords.llm.storage import stored
 from biorecords.llm.substrings import remove_repeated_passages
+from biorecords.llm.vector_codes import encode_vectors, fit_codebooks
 from biorecords.sources.tables import read_table
 
 
@@ -105,3 +111,24 @@ def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
     held_out = F.coalesce(_fold(5) == 1, F.lit(False)).alias("held_out")
     scores = ngram_model.score(docs, model, F.struct("doc_id", held_out))
     return scores.select("key.*", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def vector_codes(spark: SparkSession, base: str) -> DataFrame:
+    """Codes of 16 bytes for all vectors, their errors, and the errors added up for each label."""
+    vectors = read_table(spark, base, "embeddings")
+    codebooks = fit_codebooks(vectors, parts=16, entries=64, rounds=2)
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    coded = stored(encode_vectors(vectors, codebooks, keys=("vec_id", "label")), "vector-codes")
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    label = F.struct("label").alias("group")
+    sums = coded.groupBy(label).agg(F.sum("error").alias("label_error"))
+    rows = coded.select("vec_id", code.alias("code"), "error", label).join(sums, "group")
+    return rows.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def source_mixture(spark: SparkSession, base: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes that has half as many words again as the corpus."""
+    docs = _documents(spark, base)
+    place = F.row_number().over(W.orderBy(F.asc_nulls_last("source")))
+    weights = docs.select("source").distinct().select("source", F.element_at(F.array(F.lit(3), F.lit(1), F.lit(2)), (place - 1) % 3 + 1).alias("weight"))
+    return mix_sources(docs, weights, share=1.5, limit=2.0).select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
