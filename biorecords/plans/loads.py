@@ -1,7 +1,8 @@
 """Jobs over a base folder of tables: the index loads and the steps that make them up.
 
 Every function takes `(spark, base)`, where `base` holds the Parquet tables,
-and returns a DataFrame; nothing is collected.
+and returns a DataFrame; nothing is collected. Jobs that write take a `target`;
+without one they write to a new folder under `spark.checkpoint.dir`.
 """
 
 from __future__ import annotations
@@ -22,7 +23,9 @@ from biorecords.functions.text import REAL_PATTERN
 from biorecords.plans import common as C
 from biorecords.plans.pipelines import aspects
 from biorecords.session import run_dir
-from biorecords.sinks.documents import bulk_batches, read_documents, upsert_by_id, write_documents
+from biorecords.sinks.documents import (
+    bulk_batches, read_documents, upsert_by_id, write_bulk, write_bulk_text, write_documents, write_upserted,
+)
 from biorecords.sources import tables as T
 
 RAW_ORDER = (
@@ -49,37 +52,56 @@ def measurement_aspects(spark, base) -> DataFrame:
     return standard_aspects(spark, base, "measurement")
 
 
-def serviceless_index_load(spark: SparkSession, base: str) -> DataFrame:
-    """One document per unique record with basic, temporal, multimedia and verbatim parts."""
-    return to_documents(serviceless_aspects(spark, base))
+def _published(spark: SparkSession, documents: DataFrame, target: str | None, mode: str) -> DataFrame:
+    """Write `documents` to the table `target`, or to a new one in the checkpoint folder, and read it back."""
+    target = target or run_dir(spark, "documents")
+    write_documents(documents, target, mode)
+    return read_documents(spark, target)
+
+
+def serviceless_index_load(spark: SparkSession, base: str, target: str | None = None, mode: str = "error") -> DataFrame:
+    """One document per unique record with basic, temporal, multimedia and verbatim parts.
+
+    Like the other loads, writes the documents to the table `target` and reads them back. An existing target is refused, unless
+    `mode` is "overwrite": so a load that was stopped can be run again.
+    """
+    return _published(spark, to_documents(serviceless_aspects(spark, base)), target, mode)
 
 
-def standard_index_load(spark: SparkSession, base: str) -> DataFrame:
+def standard_index_load(spark: SparkSession, base: str, target: str | None = None, mode: str = "error") -> DataFrame:
     """Serviceless documents plus location and taxon resolved against polygons and backbone."""
-    return to_documents(standard_aspects(spark, base))
+    return _published(spark, to_documents(standard_aspects(spark, base)), target, mode)
 
 
-def measurement_index_load(spark: SparkSession, base: str) -> DataFrame:
+def measurement_index_load(spark: SparkSession, base: str, target: str | None = None, mode: str = "error") -> DataFrame:
     """The full variant: standard documents plus the measurement object."""
-    return to_documents(measurement_aspects(spark, base))
+    return _published(spark, to_documents(measurement_aspects(spark, base)), target, mode)
 
 
-def incremental_index_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """The existing index with the new load's documents replacing same-id ones."""
+def incremental_index_upsert(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """The existing index with the new load's documents replacing same-id ones, written to a new location."""
+    target = target or run_dir(spark, "index")
     existing = C.table(spark, base, T.INDEXED_DOCS)
-    return upsert_by_id(existing, measurement_index_load(spark, base), C.LOAD_TS)
+    write_upserted(upsert_by_id(existing, measurement_index_load(spark, base), C.LOAD_TS), target)
+    return spark.read.parquet(target)
 
 
-def bulk_request_export(spark: SparkSession, base: str) -> DataFrame:
-    """The full documents cut into bulk requests of at most 1000 documents and 5 MiB."""
-    return bulk_batches(measurement_index_load(spark, base), "occurrence", max_docs=1000, max_bytes=5 * 1024 * 1024)
+def bulk_request_export(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """The full documents cut into bulk requests of at most 1000 documents and 5 MiB.
+
+    The requests are stored as a table in `<target>/batches` and their bodies as text files in `<target>/bodies`.
+    """
+    target = target or run_dir(spark, "bulk")
+    batches = bulk_batches(measurement_index_load(spark, base), "occurrence", max_docs=1000, max_bytes=5 * 1024 * 1024)
+    write_bulk(batches, f"{target}/batches")
+    stored = spark.read.parquet(f"{target}/batches")
+    write_bulk_text(stored, f"{target}/bodies")
+    return stored
 
 
 def write_document_table(spark: SparkSession, base: str) -> DataFrame:
     """Write the serviceless documents to a new table (refusing an existing one) and read it back."""
-    target = run_dir(spark, "documents")
-    write_documents(serviceless_index_load(spark, base), target, mode="error")
-    return read_documents(spark, target)
+    return serviceless_index_load(spark, base)
 
 
 def verbatim_records(spark: SparkSession, base: str) -> DataFrame:
@@ -117,9 +139,16 @@ def duplicate_id_audit(spark: SparkSession, base: str) -> DataFrame:
     return D.duplicate_audit(C.raw(spark, base))
 
 
-def quarantine_rejected_records(spark: SparkSession, base: str) -> DataFrame:
-    """Every raw row the duplicate filter rejects, with BLANK_ID, CONFLICT or COPY."""
-    return _ordered(D.quarantine(C.raw(spark, base)), RAW_ORDER + ["reason"])
+def quarantine_rejected_records(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Every raw row the duplicate filter rejects, with BLANK_ID, CONFLICT or COPY.
+
+    The rows are written to `<target>/rows` and their number for each reason to `<target>/reasons`.
+    """
+    target = target or run_dir(spark, "quarantine")
+    _ordered(D.quarantine(C.raw(spark, base)), RAW_ORDER + ["reason"]).write.parquet(f"{target}/rows")
+    rows = spark.read.parquet(f"{target}/rows")
+    rows.groupBy("reason").agg(F.count("*").alias("rows")).write.parquet(f"{target}/reasons")
+    return rows
 
 
 def interpret_basic(spark: SparkSession, base: str) -> DataFrame:

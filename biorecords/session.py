@@ -69,6 +69,23 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
+def list_files(spark: SparkSession, folder: str, folders: bool = False) -> list[str]:
+    """Sorted names of the files, or of the folders, right inside `folder`."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    found = p.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(p)
+    return sorted(f.getPath().getName() for f in found if f.isDirectory() == folders)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, such as a descriptor, from the driver to any storage."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    out = p.getFileSystem(spark._jsc.hadoopConfiguration()).create(p, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
 def local_path(path: str) -> str:
     """A `file:` URI or plain path as a local path, for tasks that open files directly."""
     if path.startswith("file://"):

@@ -4,6 +4,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from sample_tables import write_tables
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -20,6 +22,14 @@ def spark():
     yield s
 
 
+@pytest.fixture(scope="session")
+def base(spark, tmp_path_factory):
+    """A folder with the made-up tables of `sample_tables`."""
+    root = str(tmp_path_factory.mktemp("tables"))
+    write_tables(spark, root)
+    return root
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     return os.environ["TEST_DATA_DIR"]
