@@ -22,7 +22,7 @@ from biorecords.operators.extensions import attach_extensions
 from biorecords.operators.verbatim import with_verbatim
 from biorecords.session import run_dir
 from biorecords.sinks.documents import read_documents, write_documents
-from biorecords.sources.archive import read_archive
+from biorecords.sources.archive import read_archive, read_archive_folder
 
 
 def aspects(raw: DataFrame, extensions: dict[str, DataFrame], vocab: DataFrame | None, as_of,
@@ -73,3 +73,17 @@ def index_archive(spark: SparkSession, path: str, target: str, vocab: DataFrame
     extensions = {name: rows for name, rows in archive.extensions.items() if name in ("multimedia", "measurement")}
     write_documents(to_documents(aspects(archive.core, extensions, vocab, as_of, countries, taxa)), target, mode)
     return read_documents(spark, target)
+
+
+def index_archive_folder(spark: SparkSession, folder: str, target: str, vocab: DataFrame | None, countries: DataFrame | None,
+                         taxa: DataFrame | None, as_of, mode: str = "error") -> DataFrame:
+    """Read all archives in `folder`, write their documents to the table `target` and read them back.
+
+    The duplicate filter spans the folder: an id with differing copies in two archives has no document. Archives that can't be read are
+    listed with the reason in the table `<target>-unread`. Lookups and `mode` are those of `index_archive`.
+    """
+    archive, unread = read_archive_folder(spark, folder, work_dir=run_dir(spark, "unpacked"))
+    extensions = {name: rows for name, rows in archive.extensions.items() if name in ("multimedia", "measurement")}
+    write_documents(to_documents(aspects(archive.core, extensions, vocab, as_of, countries, taxa)), target, mode)
+    unread.write.mode("errorifexists" if mode == "error" else "overwrite").parquet(f"{target.rstrip('/')}-unread")
+    return read_documents(spark, target)

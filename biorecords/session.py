@@ -86,6 +86,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small file, such as a descriptor, as text."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    source = p.getFileSystem(spark._jsc.hadoopConfiguration()).open(p)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+    finally:
+        source.close()
+
+
 def local_path(path: str) -> str:
     """A `file:` URI or plain path as a local path, for tasks that open files directly."""
     if path.startswith("file://"):
