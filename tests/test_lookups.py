@@ -1,3 +1,7 @@
+import math
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
 from biorecords.interpret.location import interpret_location
@@ -40,6 +44,28 @@ def test_geocode_holes_and_edges(spark):
     assert len(got) == 6
 
 
+@pytest.mark.parametrize("cell", [0.7, 5.0, 100.0])
+def test_geocode_equals_a_test_of_all_edges(spark, cell):
+    rng = random.Random(3)
+
+    def star(x, y, size, corners):
+        turns = sorted(rng.uniform(0, 2 * math.pi) for _ in range(corners))
+        return [(x + size * rng.uniform(0.3, 1) * math.cos(t), y + size * rng.uniform(0.3, 1) * math.sin(t)) for t in turns]
+
+    shapes = [("AA", [star(0, 0, 9, 300), star(1, 0, 2, 9)]), ("BB", [star(4, 3, 6, 40)]), ("CC", [star(-4, -8, 3, 5), []]), ("DD", [[(-3.0, 1.0), (2.0, 1.0), (2.0, 5.0), (-3.0, 5.0)]])]
+    corners = [p for _, rings in shapes for ring in rings for p in ring]
+    points = [(rng.uniform(-10, 10), rng.uniform(-12, 10)) for _ in range(1500)] + corners + [(rng.choice(corners)[0], rng.choice(corners)[1]) for _ in range(200)]
+
+    def inside(rings, x, y):
+        edges = [(*a, *b) for ring in rings for a, b in zip(ring, ring[1:] + ring[:1])]
+        return sum((b > y) != (d > y) and x < (c - a) * (y - b) / (d - b) + a for a, b, c, d in edges) % 2 == 1
+
+    countries = spark.createDataFrame([(c, c, [[{"lon": x, "lat": y} for x, y in r] for r in rings]) for c, rings in shapes + shapes[:1]], f"countryCode string, countryName string, rings {RINGS}")
+    got = geocode_points(spark.createDataFrame(points, "longitude double, latitude double"), countries, cell=cell).collect()
+    want = {p: min((c for c, rings in shapes if inside(rings, *p)), default=None) for p in points}
+    assert {(r.longitude, r.latitude): r.countryCode for r in got} == want
+
+
 def test_location_rules(spark):
     rows = [
         ("1", "120", "45", None, None),
