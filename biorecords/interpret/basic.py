@@ -34,11 +34,6 @@ DEFAULT_VOCABULARY = {
     "typeStatus": {"HOLOTYPE": [], "PARATYPE": [], "LECTOTYPE": [], "NEOTYPE": [], "SYNTYPE": []},
 }
 
-BASIC_TYPE = (
-    "struct<basisOfRecord:string,sex:string,lifeStage:string,establishmentMeans:string,"
-    "typeStatus:string,individualCount:int,issues:array<string>>"
-)
-
 
 def default_vocabulary(spark: SparkSession) -> DataFrame:
     """`DEFAULT_VOCABULARY` as a `(field, alias, canonical)` table."""

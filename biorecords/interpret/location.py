@@ -9,11 +9,6 @@ from biorecords.functions.text import clean, col_or_null, issue_if, issues_of, n
 from biorecords.operators.geocode import DEFAULT_CELL_DEGREES, geocode
 from biorecords.session import materialize
 
-LOCATION_TYPE = (
-    "struct<latitude:double,longitude:double,countryCode:string,elevation:double,depth:double,"
-    "uncertaintyMeters:double,issues:array<string>>"
-)
-
 
 def country_lookup(countries: DataFrame) -> DataFrame:
     """`(key, by_code, by_name)`: the least code of the countries whose normalised code or name is `key`."""

@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 from biorecords.functions.dates import parse_span
 from biorecords.functions.text import clean, extension_terms, issue_if, issues_of, real_of
 
-MEASUREMENT_TYPE = (
-    "struct<items:array<struct<type:string,value:string,unit:string,numericValue:double,determinedDate:date>>,"
-    "issues:array<string>>"
-)
-
 
 def with_measurement(df: DataFrame, name: str = "measurement") -> DataFrame:
     """Add the measurement aspect struct from the nested `ext_measurement` rows."""

@@ -11,12 +11,6 @@ from pyspark.sql import functions as F
 
 from biorecords.functions.text import clean, col_or_null, extension_terms, issue_if, issues_of, strip
 
-MULTIMEDIA_TYPE = (
-    "struct<items:array<struct<identifier:string,type:string,format:string,title:string,license:string>>,"
-    "issues:array<string>>"
-)
-ITEM_TYPE = "struct<identifier:string,type:string,format:string,title:string,license:string>"
-
 # Media types derived from a file suffix, case ignored.
 SUFFIX_FORMATS = {
     "jpg": "image/jpeg",

@@ -9,11 +9,6 @@ from biorecords.functions.text import col_or_null, issues_of
 from biorecords.operators.taxon_match import match_forms, with_canonical_form
 from biorecords.session import materialize
 
-TAXON_TYPE = (
-    "struct<taxonKey:bigint,acceptedKey:bigint,canonicalName:string,rank:string,matchType:string,"
-    "classification:array<struct<rank:string,name:string>>,issues:array<string>>"
-)
-
 
 def species_key(taxon: Column) -> Column:
     """The accepted species key of a taxon aspect: EXACT or FUZZY matches whose accepted row is a species."""

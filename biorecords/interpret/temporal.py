@@ -10,11 +10,6 @@ from pyspark.sql import functions as F
 from biorecords.functions.dates import with_span
 from biorecords.functions.text import INT_PATTERN, clean, col_or_null, issue_if, issues_of
 
-TEMPORAL_TYPE = (
-    "struct<eventStart:date,eventEnd:date,precision:string,year:int,month:int,day:int,"
-    "dateIdentified:date,modified:date,issues:array<string>>"
-)
-
 EARLIEST_LIKELY = _dt.date(1600, 1, 1)
 
 

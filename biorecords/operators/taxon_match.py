@@ -4,8 +4,9 @@ Tiers, the first with a candidate decides: EXACT (a SPECIES row with the
 canonical name, synonyms included), FUZZY (SPECIES rows of the same genus within
 `max_distance` edits, nearest only), HIGHER_RANK (the GENUS row named as the
 first word), else NONE. One-word forms start at HIGHER_RANK. Several best
-candidates give AMBIGUOUS and no key. Fuzzy candidates are blocked by genus with
-an equi-join, so no name is compared with the whole backbone.
+candidates give AMBIGUOUS and no key. Fuzzy candidates are found by an equi-join on
+the genus and on what is left of a name without some of its characters, so no name
+is compared with a whole genus.
 """
 
 from __future__ import annotations
@@ -20,21 +21,11 @@ CLASSIFICATION_RANKS = ("kingdom", "phylum", "class", "order", "family", "genus"
 TIER_NAMES = {1: "EXACT", 2: "FUZZY", 3: "HIGHER_RANK"}
 
 
-def canonical_form(name: Column) -> Column:
-    """First word, capitalised, plus the second word when it is all lower-case a-z and not sp/spp."""
-    words = F.split(clean(name), f"{WS_CLASS}+")
-    first = F.get(words, 0)
-    second = F.get(words, 1)
-    first_cap = F.concat(F.upper(first.substr(1, 1)), F.lower(first.substr(2, 1 << 30)))
-    with_epithet = second.rlike("^[a-z]+$") & ~second.isin("sp", "spp")
-    return F.when(
-        clean(name).isNotNull(),
-        F.when(F.coalesce(with_epithet, F.lit(False)), F.concat_ws(" ", first_cap, second)).otherwise(first_cap),
-    )
-
-
 def with_canonical_form(df: DataFrame, name_col: str, out: str) -> DataFrame:
-    """Add the canonical form of `name_col`, staging the cleaned words so each is computed once."""
+    """Add the canonical form of `name_col`: its first word, capitalised, plus the second if that is all lower-case a-z and not sp or spp.
+
+    The cleaned words are staged, so each is computed once.
+    """
     staged = df.withColumn("_cf_words", F.split(clean(F.col(name_col)), f"{WS_CLASS}+"))
     staged = staged.withColumns({"_cf_first": F.get(F.col("_cf_words"), 0), "_cf_second": F.get(F.col("_cf_words"), 1)})
     first, second = F.col("_cf_first"), F.col("_cf_second")
@@ -61,6 +52,16 @@ def classification(row_prefix: str = "") -> Column:
     return F.concat(F.filter(F.array(*entries), lambda e: e["name"].isNotNull()), own)
 
 
+def shortened(name: Column, most: int) -> Column:
+    """Hashes of all texts that remain of `name` after leaving out up to `most` characters."""
+    texts = F.array(name)
+    for _ in range(most):
+        texts = F.array_distinct(F.concat(texts, F.flatten(F.transform(texts, lambda t: F.transform(
+            F.filter(F.sequence(F.lit(0), F.length(t)), lambda i: i > 0),
+            lambda i: F.concat(F.substring(t, F.lit(1), i - 1), F.substring(t, i + 1, F.length(t))))))))
+    return F.transform(texts, lambda t: F.xxhash64(t))
+
+
 def match_forms(forms: DataFrame, taxa: DataFrame, max_distance: int = 1, form_col: str = "canonicalName") -> DataFrame:
     """Match distinct canonical forms to the backbone.
 
@@ -84,8 +85,13 @@ def match_forms(forms: DataFrame, taxa: DataFrame, max_distance: int = 1, form_c
     exact = two.join(species, two["_form"] == species["_name"]).select(
         "_form", F.lit(1).alias("_tier"), F.lit(0).alias("_dist"), "_key"
     )
+    # Names within the distance have a shortened form in common.
+    near = two.withColumn("_short", F.explode(shortened(F.col("_form"), max_distance))).join(
+        species.select("*", F.explode(shortened(F.col("_name"), max_distance)).alias("_sshort")),
+        (F.col("_genus") == F.col("_sgenus")) & (F.col("_short") == F.col("_sshort")),
+    )
     fuzzy = (
-        two.join(species, two["_genus"] == species["_sgenus"])
+        near.dropDuplicates(["_form", "_key"])
         .withColumn("_dist", F.levenshtein(F.col("_form"), F.col("_name"), max_distance))
         .where(F.col("_dist") >= 1)
         .select("_form", F.lit(2).alias("_tier"), "_dist", "_key")

@@ -412,7 +412,9 @@ def decimal_places(text: Column) -> Column:
     whole, fraction, exponent = (F.regexp_extract(text, parts, i) for i in (1, 2, 3))
     digits = F.concat(whole, fraction)
     significant = F.regexp_replace(digits, "0+$", "")
-    places = F.length(fraction) - F.coalesce(exponent.try_cast("bigint"), F.lit(0)) - F.length(digits) + F.length(significant)
+    # Held to a billion, beyond which a number is 0 or infinite anyway.
+    shift = F.least(F.greatest(F.coalesce(exponent.try_cast("double"), F.lit(0.0)), F.lit(-1e9)), F.lit(1e9)).cast("bigint")
+    places = F.length(fraction) - shift - F.length(digits) + F.length(significant)
     return F.when(significant == "", 0).otherwise(F.greatest(places, F.lit(0))).cast("int")
 
 

@@ -162,7 +162,7 @@ def test_reports_of_terms_and_sizes(spark, base):
 
 
 def test_decimal_places(spark):
-    texts = {"12": 0, "12.00": 0, "1.2e1": 0, "12.50": 1, "-0.125": 3, "1200e-2": 0, "5e-3": 3, "0.0": 0, ".5": 1}
+    texts = {"12": 0, "12.00": 0, "1.2e1": 0, "12.50": 1, "-0.125": 3, "1200e-2": 0, "5e-3": 3, "0.0": 0, ".5": 1, "1e-3000000000": 10**9, "1e99999999999999999999": 0}
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     assert {r.t: r.n for r in df.select("t", reports.decimal_places(F.col("t")).alias("n")).collect()} == texts
 

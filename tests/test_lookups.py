@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from biorecords.interpret.location import interpret_location
 from biorecords.interpret.taxonomy import interpret_taxonomy
 from biorecords.operators.geocode import geocode_points
+from biorecords.operators.taxon_match import match_forms
 
 RINGS = "array<array<struct<lon:double,lat:double>>>"
 
@@ -119,3 +120,28 @@ def test_taxon_tiers(spark):
     assert got["5"]["matchType"] == "AMBIGUOUS" and got["5"]["taxonKey"] is None
     assert got["6"]["matchType"] == "AMBIGUOUS"      # one edit from two species
     assert got["7"]["matchType"] is None and got["7"]["issues"] == []
+
+
+def test_fuzzy_matches_equal_a_comparison_with_all_species(spark):
+    rng = random.Random(4)
+    word = lambda n: "".join(rng.choice("abc") for _ in range(n))
+    species = sorted({f"{genus} {word(rng.randrange(1, 6))}" for genus in ("Aba", "Cab") for _ in range(40)})
+    forms = sorted({f"{genus} {word(rng.randrange(1, 7))}" for genus in ("Aba", "Cab", "Bbb") for _ in range(60)})
+
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    ranks = ("kingdom", "phylum", "class", "order", "family", "genus")
+    taxa = spark.createDataFrame([(i, None, n, "SPECIES") for i, n in enumerate(species)], "taxonKey long, acceptedKey long, canonicalName string, rank string")
+    taxa = taxa.withColumns({r: F.lit(None).cast("string") for r in ranks})
+    got = {r.canonicalName: (r.matchType, r.taxonKey) for r in match_forms(spark.createDataFrame([(f,) for f in forms], "canonicalName string"), taxa, 2).collect()}
+    for form in forms:
+        away = {i: distance(form, n) for i, n in enumerate(species) if n[:3] == form[:3]}
+        near = [i for i, d in away.items() if d == min(away.values()) <= 2]
+        want = ("NONE", None) if not near else ("AMBIGUOUS", None) if len(near) > 1 else ("EXACT" if away[near[0]] == 0 else "FUZZY", near[0])
+        assert got[form] == want, form
