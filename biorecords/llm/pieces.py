@@ -31,8 +31,8 @@ WORD_SHARE = 1e-6
 WORD_BYTES = 48
 # Words that are counted together before rare ones are left out.
 COUNTED_WORDS = 4_000_000
-# Words whose pieces a task remembers.
-REMEMBERED = 200_000
+# Words of WORD_BYTES at most whose pieces a task remembers.
+REMEMBERED = 100_000
 
 
 @dataclass
@@ -118,34 +118,39 @@ def _cut(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return data, np.append(start, len(data)), np.searchsorted(start, offsets)
 
 
+def _distinct(data: np.ndarray, start: np.ndarray, size: np.ndarray, hashes: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each different word once: their bytes, sizes and hashes, and their numbers added up."""
+    hashes, first, word = np.unique(hashes, return_index=True, return_inverse=True)
+    return data[ranges(start[first], size[first])], size[first], hashes, np.bincount(word, n, len(hashes)).astype(np.int64)
+
+
 def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Short words that make up WORD_SHARE of some millions of neighbouring words, with their numbers."""
-    parts: list[tuple[np.ndarray, np.ndarray]] = []
+    """Short words that make up WORD_SHARE of some millions of neighbouring words, with their numbers.
+
+    Only the different words of each slice are held.
+    """
+    parts: list[tuple[np.ndarray, ...]] = []
 
     def counted() -> pa.RecordBatch:
-        shift = np.cumsum([0, *(len(data) for data, _ in parts)])
-        data = np.concatenate([data for data, _ in parts])
-        start = np.concatenate([start[:-1] + s for (_, start), s in zip(parts, shift)])
-        stop = np.concatenate([start[1:] + s for (_, start), s in zip(parts, shift)])
-        hashes = np.concatenate([Runs(BYTES[d]).hashes(s[:-1], s[1:]) for d, s in parts])
-        _, first, n = np.unique(hashes, return_index=True, return_counts=True)
-        keep = (n >= WORD_SHARE * len(hashes)) & (stop[first] - start[first] <= WORD_BYTES)
-        first, n = first[keep], n[keep]
-        size = stop[first] - start[first]
-        chosen = data[ranges(start[first], size)].tobytes()
-        offsets = np.append(0, np.cumsum(size)).astype(np.int32)
-        text = pa.Array.from_buffers(pa.string(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(chosen)])
-        return pa.RecordBatch.from_arrays([text, pa.array(n.astype(np.int64))], names=["word", "n"])
-
-    size = 0
+        data, size, hashes, n = (np.concatenate(x) for x in zip(*parts))
+        data, size, _, n = _distinct(data, np.cumsum(size) - size, size, hashes, n)
+        keep = n >= WORD_SHARE * total
+        chosen = data[ranges((np.cumsum(size) - size)[keep], size[keep])]
+        offsets = np.append(0, np.cumsum(size[keep])).astype(np.int32)
+        text = pa.Array.from_buffers(pa.string(), int(keep.sum()), [None, pa.py_buffer(offsets), pa.py_buffer(chosen.tobytes())])
+        return pa.RecordBatch.from_arrays([text, pa.array(n[keep])], names=["word", "n"])
+
+    total = 0
     for rows in slices(batches):
         data, start, _ = _cut(rows["text"])
-        parts.append((data, start))
-        size += len(start) - 1
-        if size >= COUNTED_WORDS:
+        size = np.diff(start)
+        total += len(size)
+        start, size = start[:-1][size <= WORD_BYTES], size[size <= WORD_BYTES]
+        parts.append(_distinct(data, start, size, Runs(BYTES[data]).hashes(start, start + size), np.ones(len(size))))
+        if total >= COUNTED_WORDS:
             yield counted()
-            parts, size = [], 0
-    if size:
+            parts, total = [], 0
+    if total:
         yield counted()
 
 
@@ -205,7 +210,9 @@ class Encoder:
         for a, b, h in zip(start.tolist(), stop.tolist(), hashes.tolist()):
             ids = self.remembered.get(h)
             if ids is None:
-                ids = self.remembered[h] = cheapest(body[a:b].decode(), self.model)
+                ids = cheapest(body[a:b].decode(), self.model)
+                if b - a <= WORD_BYTES:
+                    self.remembered[h] = ids
             out.append(ids)
         return out
 
@@ -228,7 +235,10 @@ class Encoder:
 
 
 def fit_encoder(docs: DataFrame, model: PieceModel, text: str = "text") -> Encoder:
-    """Encode the frequent words of `docs`. Which words these are changes the speed only, never the pieces."""
+    """Encode the frequent words of `docs`. Which words these are changes the speed only, never the pieces.
+
+    Repeated rows count as often as they occur.
+    """
     found = docs.select(F.col(text).alias("text")).mapInArrow(_frequent, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     found = stored(found, "words")
     total = found.agg(F.sum("n")).first()[0] or 0

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -211,3 +212,12 @@ def test_round_trip_is_verified(spark):
     encoder.model.texts[out[2].ids[0]] = b"?"  # a model that spells one piece wrongly
     wrong = docs.select("doc_id", pieces.encode_and_verify(spark, encoder).alias("e")).where("NOT e.exact").collect()
     assert 2 in [r.doc_id for r in wrong] and not {0, 1} & {r.doc_id for r in wrong}
+
+
+def test_long_lines_without_spaces(spark):
+    rng = random.Random(9)
+    texts = ["".join(rng.choice("abcdeé日") for _ in range(n)) for n in (49, 3000, 20_000)] * 2
+    model = pieces.read_pieces()
+    encoder = pieces.fit_encoder(spark.createDataFrame([(t,) for t in texts], "text string"), model)
+    ids = encoder.encode(pa.array(texts))
+    assert pieces.Decoder(model).decode(ids).to_pylist() == texts and not encoder.remembered
