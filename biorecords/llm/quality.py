@@ -97,7 +97,7 @@ def quality_verdicts(docs: DataFrame, key: str | Column = "doc_id", text: str =
     repeated. The others compare symbols per word, characters per word and the share of duplicate lines with an
     upper limit for the language and source, which comes from mergeable quantile sketches over all documents
     of that group that the base rules pass. Nulls form a group of their own. `key` may be any column, also a
-    struct of several, and comes back as column `key`.
+    struct of several, and comes back as column `key`. Repeated rows each count and each have a row.
     """
     measures = text_measures(F.col("text"))
     docs = docs.select((F.col(key) if isinstance(key, str) else key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang"), F.col(source).alias("source"))
@@ -116,7 +116,8 @@ def quality_verdicts(docs: DataFrame, key: str | Column = "doc_id", text: str =
         low, middle = (F.kll_sketch_get_quantile_double(m, F.lit(q)) for q in (0.1, 0.5))
         return middle + F.greatest(F.lit(ALLOWANCE[m]), SPREADS * (middle - low))
 
-    limits = sketches.select(F.col("lang").alias("l"), F.col("source").alias("s"), *[limit(m).alias(f"{m}_limit") for m in ALLOWANCE])
+    # Stored, so that the planner knows how small they are and leaves the documents where they are.
+    limits = stored(sketches.select(F.col("lang").alias("l"), F.col("source").alias("s"), *[limit(m).alias(f"{m}_limit") for m in ALLOWANCE]), "quality-limits")
     same = F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s"))
     broken = F.filter(
         F.array(*[F.when(F.col(m) > F.col(f"{m}_limit"), F.lit(m)) for m in ALLOWANCE]), lambda x: x.isNotNull()
