@@ -1,207 +1,164 @@
 """A backoff language model as a weighted automaton, learned from a corpus and run over texts.
 
-N-grams seen twice are states. From a state, a word that was seen twice behind it has an arc with a discounted
-probability; any other word takes the failure arc, with a weight, to the state without the first word, and so on
-down to the root, where every word has an arc.
-
-What a walk adds up can be dealt to the n-grams of a text: each one's weight is its arc's, less what the walk
-would have paid without that arc, plus the failure weight of its own state. With an arc behind that state, the
-next n-gram's weight takes the failure weight off again. So a text's score is a plain sum over a table of
-n-grams. The frequent ones go to the tasks; texts list the others, and a join adds their weights.
+Every run of one or two words that the corpus has is a state. From a state seen N times, a word that was seen n
+times behind it has an arc with the probability (n + S * p) / (N + S), where p is the word's probability in the next
+shorter state. Any other word takes the failure arc, with the weight S / (N + S), to that shorter state, and so on
+down to the root, where every word has an arc. The probabilities behind each state sum to 1.
+
+The automaton grows with the corpus, so no task holds it. Texts are dealt to blocks. A block asks for the counts of
+its distinct n-grams, and says how often its own texts have them; each range of n-gram keys adds up what all blocks
+say and answers with the sums. That is the part of the automaton that the block's texts walk through.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from biorecords.llm.storage import stored
-from biorecords.llm.tokens import Lookup, mix, signed, slices, words
+from biorecords.llm.tokens import mix, signed, slices, words
 
 _U = np.uint64
 
-# Words with at least this share of all tokens go to the tasks; there can be a million at most.
-WORD_SHARE = 1e-6
-# So do longer n-grams with this share; there can be 100,000 of each length at most.
-GRAM_SHARE = 1e-5
-# Longer n-grams are part of the model from this count on, however large the corpus is.
-LEAST_COUNT = 2
 ORDER = 3
-# Taken off the count of every arc, for the words that were not seen behind its state.
-DISCOUNT = 0.5
-# Tokens that a task counts together before it hands the counts on.
-COUNTED_TOKENS = 4_000_000
+# S above: how many sightings the shorter state's opinion is worth.
+STRENGTH = 4.0
+# Tokens of a block of texts on average, and n-grams that a range of keys has to add up.
+BLOCK_TOKENS = 2_000_000
+RANGE_GRAMS = 4_000_000
+# Tokens that are turned into Python numbers at once.
+STRETCH = 1 << 16
 
 END = _U(0x5DEECE66D)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed words of all texts, each text closed by END, and the place of each token in its text."""
+    """Hashed words of all texts, each text closed by END, and the number of tokens of each text."""
     found = words(texts, lower=True)
-    tokens = np.insert(found.hashes(), found.bounds[1:], END)
-    counts = found.counts + 1
-    return tokens, np.arange(len(tokens)) - np.repeat(np.cumsum(counts) - counts, counts)
+    return np.insert(found.hashes(), found.bounds[1:], END), found.counts + 1
 
 
-def _longer(before: np.ndarray, rest: np.ndarray) -> np.ndarray:
-    """Keys of n-grams, from the keys of what is left without the last and without the first word."""
-    return mix(before * _U(0x9E3779B97F4A7C15) + rest)
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each slice of texts has each word, in all its texts and in the learned ones."""
+    for rows in slices(batches):
+        tokens, sizes = _tokens(rows["text"])
+        learned = np.repeat(rows["learned"].to_numpy(zero_copy_only=False), sizes)
+        distinct, at = np.unique(tokens, return_inverse=True)
+        n = [pa.array(np.bincount(x, minlength=len(distinct))) for x in (at, at[learned])]
+        yield pa.RecordBatch.from_arrays([signed(distinct), *n], names=["word", "n_all", "n"])
 
 
-def _grams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """For each length, the key of the n-gram that ends at each token; then the place of each token in its text."""
-    tokens, place = _tokens(texts)
-    grams = [tokens]
-    for _ in range(order - 1):
-        grams.append(_longer(np.append(_U(0), grams[-1][:-1]), grams[-1]))
-    return grams, place
-
-
-def _counted(pairs: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    before, rest = (np.concatenate(x) for x in zip(*pairs))
-    _, first, n = np.unique(_longer(before, rest), return_index=True, return_counts=True)
-    return pa.RecordBatch.from_arrays([signed(before[first]), signed(rest[first]), pa.array(n.astype(np.int64))], names=["before", "rest", "n"])
+def _grams(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted keys of the distinct n-grams of a block, and which of them ends at each token, by length.
 
+    Then which of these places hold an n-gram within one text, and the number of tokens of each text. Keys have 56 bits.
+    """
+    parts = [_tokens(rows["text"]) for rows in slices(iter(block.select(["text"]).to_batches()))]
+    tokens, sizes = (np.concatenate(x) for x in zip(*parts))
+    place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    grams = [tokens]
+    for _ in range(ORDER - 1):
+        grams.append(mix(np.append(_U(0), grams[-1][:-1]) * _U(0x9E3779B97F4A7C15) + grams[-1]))
+    whole = np.stack([place >= k for k in range(ORDER)])
+    keys, at = np.unique(np.where(whole, np.stack(grams) >> _U(8), _U(0)), return_inverse=True)
+    return keys, at.reshape(whole.shape), whole, sizes
 
-def _count(k: int):
-    """Count n-grams of `k` words, each given by those without its last and without its first word."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for rows in slices(batches):
-            grams, place = _grams(rows["text"], max(k - 1, 1))
-            at = np.flatnonzero(place >= k - 1)
-            held.append((grams[-1][at - 1] if k > 1 else np.zeros(len(at), _U), grams[-1][at]))
-            size += len(at)
-            if size >= COUNTED_TOKENS:
-                yield _counted(held)
-                held, size = [], 0
-        if size:
-            yield _counted(held)
+def _pack(x: np.ndarray) -> bytes:
+    """Whole numbers as bytes, those of equal weight together, as most of the high ones are 0."""
+    return pa.compress(np.ascontiguousarray(x.astype(np.int64).view(np.uint8).reshape(-1, 8).T), "zstd", asbytes=True)
 
-    return run
 
+def _unpack(packed: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, n * 8, "zstd"), np.uint8).reshape(8, n)
+    return np.ascontiguousarray(planes.T).view(np.int64).ravel()
 
-def _named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the key of each n-gram."""
-    for rows in batches:
-        before, rest = (rows[c].to_numpy().view(_U) for c in ("before", "rest"))
-        yield pa.RecordBatch.from_arrays([signed(_longer(before, rest)), *rows.columns], names=["gram", "before", "rest", "n"])
 
+def _ask(ranges: int):
+    """For each range of keys, the distinct n-grams of a block and how often its learned texts have them."""
 
-@dataclass
-class LanguageModel:
-    """`weights` holds a table `(gram, base, weight)` for each length of n-grams, `frequent` its frequent rows.
+    def run(key: tuple, block: pa.Table) -> pa.Table:
+        keys, at, whole, sizes = _grams(block)
+        learned = np.repeat(block["learned"].to_numpy(), sizes)
+        n = np.bincount(at[whole & learned], minlength=len(keys))
+        cuts = np.searchsorted(keys, (np.arange(ranges + 1, dtype=np.float64) * (2.0**56 / ranges)).astype(_U))
+        rows = [(i, b - a, _pack(np.diff(keys[a:b], prepend=_U(0))), _pack(n[a:b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+        columns = [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary(), pa.binary()))]
+        return pa.table([pa.array([key[0].as_py()] * len(rows), pa.int64()), *columns], names=["block", "range", "size", "grams", "n"])
 
-    `base` is the base-10 logarithm of a single word's probability, `weight` what an n-gram adds to a score.
-    `tokens` and `distinct` are the numbers of words and of different words.
-    """
+    return run
 
-    weights: list[DataFrame]
-    frequent: list[tuple[Lookup, np.ndarray, np.ndarray]]
-    tokens: int
-    distinct: int
 
-    @property
-    def unseen(self) -> float:
-        """The base-10 logarithm of the probability of a word that was never counted."""
-        return float(np.log10(0.5 / (self.tokens + 0.5 * (self.distinct + 1))))
+def _answer(asked: pa.Table) -> pa.Table:
+    """How often all learned texts have the n-grams that each block asks for."""
+    sizes = asked["size"].to_pylist()
+    keys, n = (np.concatenate([_unpack(x.as_py(), s) for x, s in zip(asked[c], sizes)]) for c in ("grams", "n"))
+    ends = np.cumsum(sizes)
+    # Keys came as steps from the one before; each block's begin anew.
+    keys = np.cumsum(keys)
+    keys -= np.repeat(np.append(0, keys[ends[:-1] - 1]), sizes)
+    _, at = np.unique(keys, return_inverse=True)
+    total = np.bincount(at, weights=n).astype(np.int64)[at]
+    return asked.select(["block", "range", "size"]).append_column("n", pa.array([_pack(x) for x in np.split(total, ends[:-1])], pa.binary()))
 
 
-def learn(docs: DataFrame, order: int = ORDER, text: str = "text") -> LanguageModel:
-    """Count the n-grams of all texts in `docs` and build the automaton.
+def _walk(p: np.ndarray, n: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The probability of each token, on a walk from the left through the automaton.
 
-    Words are separated by ASCII white space, with ASCII letters in lower case; each text closes with an end
-    token, also a null or empty one. The weights of all words behind a state sum to 1, one unseen word included.
+    `p` has the probabilities at the root, `n` the counts of the one, two and three words that end at each token.
+    `one` and `two` are the counts of the states that the last word and the last two words lead to. An end leads
+    back to the root, from which the next text starts.
     """
-    docs = docs.select(F.col(text).alias("text"))
-    # Each n-gram's count, its probability behind its state, and that of its last word behind the next shorter state.
-    arcs: list[DataFrame] = []
-    failures: list[DataFrame] = []
-    total = distinct = 0
-    for k in range(1, order + 1):
-        found = docs.mapInArrow(_count(k), "before long, rest long, n long").groupBy("before", "rest").agg(F.sum("n").alias("n"))
-        if k == 1:
-            counts = stored(found.select(F.col("rest").alias("gram"), "n"), "word-counts")
-            total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-            p = (F.col("n") + 0.5) / (total + 0.5 * (distinct + 1))
-            arcs.append(counts.select("gram", "n", p.alias("p")))
-            continue
-        found = found.where(F.col("n") >= LEAST_COUNT).mapInArrow(_named, "gram long, before long, rest long, n long")
-        state = arcs[-1].select(F.col("gram").alias("before"), F.col("n").alias("state_n"))
-        shorter = arcs[-1].select(F.col("gram").alias("rest"), F.col("p").alias("below"))
-        p = (F.col("n") - DISCOUNT) / F.col("state_n")
-        found = stored(found.join(state, "before").join(shorter, "rest").select("gram", "before", "n", p.alias("p"), "below"), "arcs")
-        left = F.greatest((1 - F.sum("p")) / F.greatest(1 - F.sum("below"), F.lit(1e-12)), F.lit(1e-12))
-        failures.append(stored(found.groupBy("before").agg(F.log10(left).alias("failure")), "failures"))
-        arcs.append(found)
-
-    weights, frequent = [], []
-    for k, arc in enumerate(arcs):
-        weight = F.log10("p")
-        if k > 0:
-            arc = arc.join(failures[k - 1], "before")
-            weight -= F.log10("below") + F.col("failure")
-        if k < len(failures):
-            arc = arc.join(failures[k].select(F.col("before").alias("gram"), F.col("failure").alias("own")), "gram", "left")
-            weight += F.coalesce("own", F.lit(0.0))
-        base = F.log10("p") if k == 0 else F.lit(0.0)
-        weights.append(stored(arc.select("gram", "n", base.alias("base"), weight.alias("weight")), "weights"))
-        often = weights[-1].where(F.col("n") >= (GRAM_SHARE if k else WORD_SHARE) * total).toArrow()
-        frequent.append((Lookup(often["gram"].to_numpy().view(_U)), often["base"].to_numpy(), often["weight"].to_numpy()))
-    return LanguageModel(weights, frequent, total, distinct)
-
-
-def score(docs: DataFrame, model: LanguageModel, key: str | Column = "doc_id", text: str = "text") -> DataFrame:
-    """`(key, n_tokens, n_known, base_score, score)` for each row of `docs`.
-
-    `score` is the automaton's base-10 log-probability of the text and its end, `base_score` that of single words
-    alone, and `n_known` the number of tokens that the model has counted. Null texts count as empty.
+    out = np.empty(len(p))
+    states = np.where(ends, 0, n[:2])
+    one = two = 0
+    for a in range(0, len(p), STRETCH):
+        stretch = slice(a, a + STRETCH)
+        found = []
+        for root, pair, triple, next_one, next_two in zip(*(x[stretch].tolist() for x in (p, n[1], n[2], *states))):
+            shorter = (pair + STRENGTH * root) / (one + STRENGTH)
+            found.append((triple + STRENGTH * shorter) / (two + STRENGTH))
+            one, two = next_one, next_two
+        out[stretch] = found
+    return out
+
+
+def score(docs: DataFrame, learned: Column, key: str | Column = "doc_id", text: str = "text") -> DataFrame:
+    """`(key, n_tokens, n_known, train_tokens, base_score, score)` for each row of `docs`.
+
+    The automaton is learned from the rows for which `learned` is true, from every n-gram they have. Words are separated
+    by ASCII white space, with ASCII letters in lower case; each text closes with an end token. Null texts count as empty,
+    repeated rows count and are returned as often as they occur, and other columns are ignored.
+
+    `score` is the automaton's base-10 log-probability of the text and its end, `base_score` that of single words alone,
+    `n_known` the number of tokens that the learned texts have, and `train_tokens` the number of all their tokens.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model.frequent)
-    rows = docs.select((F.col(key) if isinstance(key, str) else key).alias("key"), F.col(text).alias("text"))
-    rows = rows.withColumn("row", F.monotonically_increasing_id())
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches):
-            grams, place = _grams(rows["text"], len(shared.value))
-            first = np.flatnonzero(place == 0)
-            size = np.diff(np.append(first, len(place)))
-            known, base, weight = np.zeros(len(place), np.int64), np.zeros(len(place)), np.zeros(len(place))
-            listed = []
-            for k, (lookup, bases, weights) in enumerate(shared.value):
-                at = lookup(grams[k])
-                found = np.flatnonzero((at >= 0) & (place >= k))
-                base[found] += bases[at[found]]
-                weight[found] += weights[at[found]]
-                if k == 0:
-                    known[found] = 1
-                other = (at < 0) & (place >= k)
-                offsets = np.append(0, np.cumsum(np.add.reduceat(other.astype(np.int64), first))).astype(np.int32)
-                listed.append(pa.ListArray.from_arrays(pa.array(offsets), signed(grams[k][other])))
-            sums = [pa.array(np.add.reduceat(x, first)) for x in (known, base, weight)]
-            yield pa.RecordBatch.from_arrays(
-                [rows["key"], rows["row"], pa.array(size), *sums, *listed],
-                names=["key", "row", "n_tokens", "n_known", "base_score", "score", *lists],
-            )
-
-    lists = [f"grams_{k + 1}" for k in range(len(model.weights))]
-    schema = f"key {rows.schema['key'].dataType.simpleString()}, row long, n_tokens long, n_known long, base_score double, score double"
-    walked = stored(rows.mapInArrow(walk, schema + "".join(f", {x} array<long>" for x in lists)), "walked")
-    parts = [walked.select("row", "n_known", "base_score", "score")]
-    for k, (name, weights) in enumerate(zip(lists, model.weights)):
-        # A word that was never counted still has a weight; a longer n-gram without an arc adds nothing.
-        found = walked.select("row", F.explode(name).alias("gram")).join(weights, "gram", "inner" if k else "left")
-        unseen = F.lit(0.0 if k else model.unseen)
-        known = F.col("n").isNotNull().cast("long") if k == 0 else F.lit(0).cast("long")
-        parts.append(found.select("row", known.alias("n_known"), F.coalesce("base", unseen).alias("base_score"), F.coalesce("weight", unseen).alias("score")))
-    sums = [F.sum(c).alias(c) for c in ("n_known", "base_score", "score")]
-    summed = parts[0]
-    for part in parts[1:]:
-        summed = summed.union(part.groupBy("row").agg(*sums))
-    return walked.select("key", "row", "n_tokens").join(summed.groupBy("row").agg(*sums), "row").drop("row")
+    rows = docs.select(
+        (F.col(key) if isinstance(key, str) else key).alias("key"), F.col(text).alias("text"), F.coalesce(learned, F.lit(False)).alias("learned")
+    )
+    counts = rows.select("text", "learned").mapInArrow(_count_words, "word long, n_all long, n long").groupBy("word").agg(F.sum("n_all").alias("n_all"), F.sum("n").alias("n"))
+    everything, total, distinct = counts.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("n_all", "n")], F.count_if(F.col("n") > 0)).first()
+    blocks, ranges = 1 + everything // BLOCK_TOKENS, 1 + everything * ORDER // RANGE_GRAMS
+
+    def walk(block: pa.Table, answers: pa.Table) -> pa.Table:
+        answers = answers.sort_by("range")
+        counted = np.concatenate([_unpack(x.as_py(), s) for x, s in zip(answers["n"], answers["size"].to_pylist())])
+        _, at, whole, sizes = _grams(block)
+        n = np.where(whole, counted[at], 0)
+        first = np.cumsum(sizes) - sizes
+        ends = np.zeros(n.shape[1], bool)
+        ends[first + sizes - 1] = True
+        root = (n[0] + 0.5) / (total + 0.5 * (distinct + 1))
+        sums = [np.add.reduceat(x, first) for x in ((n[0] > 0).astype(np.int64), np.log10(root), np.log10(_walk(root, n, ends)))]
+        return pa.table([block["key"], pa.array(sizes), *map(pa.array, sums)], names=["key", "n_tokens", "n_known", "base_score", "score"])
+
+    # Both uses of the dealt texts read the same shuffle.
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64("key", "text"), F.lit(blocks)))
+    asked = dealt.groupBy("block").applyInArrow(_ask(ranges), "block long, range long, size long, grams binary, n binary")
+    answers = asked.groupBy("range").applyInArrow(_answer, "block long, range long, size long, n binary")
+    schema = f"key {rows.schema['key'].dataType.simpleString()}, n_tokens long, n_known long, base_score double, score double"
+    scored = dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(walk, schema)
+    return scored.select("key", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")

@@ -107,10 +107,9 @@ def piece_encoding(spark: SparkSession, base: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
     """Log-probability of each document under a backoff model learned from four fifths of them."""
     docs = _documents(spark, base)
-    model = ngram_model.learn(docs.where(_fold(5) != 1))
     held_out = F.coalesce(_fold(5) == 1, F.lit(False)).alias("held_out")
-    scores = ngram_model.score(docs, model, F.struct("doc_id", held_out))
-    return scores.select("key.*", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    scores = ngram_model.score(docs, _fold(5) != 1, F.struct("doc_id", held_out))
+    return scores.select("key.*", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def vector_codes(spark: SparkSession, base: str) -> DataFrame:

@@ -115,91 +115,74 @@ def tokens(text):
     return [w.lower() for w in (text or "").encode().split()] + [b"</s>"]
 
 
-def test_scores_and_counts(spark):
+def counted(texts):
+    """Counts of all runs of one to three tokens."""
+    lists = [tokens(t) for t in texts]
+    return Counter(tuple(t[i : i + k]) for t in lists for k in (1, 2, 3) for i in range(len(t) - k + 1))
+
+
+def probability(counts, state, word):
+    """The probability of a word behind a state, from the counts of all runs."""
+    if not state:
+        single = [n for g, n in counts.items() if len(g) == 1]
+        return (counts[word,] + 0.5) / (sum(single) + 0.5 * (len(single) + 1))
+    strength = ngram_model.STRENGTH
+    return (counts[*state, word] + strength * probability(counts, state[1:], word)) / (counts[state] + strength)
+
+
+def logs(counts, text):
+    t = tokens(text)
+    return [math.log10(probability(counts, tuple(t[max(0, i - 2) : i]), w)) for i, w in enumerate(t)]
+
+
+@pytest.mark.parametrize("block,grams,stretch", [(2_000_000, 4_000_000, 1 << 16), (700, 900, 7)])
+def test_scores_equal_plain_counts(spark, monkeypatch, block, grams, stretch):
+    for name, value in (("BLOCK_TOKENS", block), ("RANGE_GRAMS", grams), ("STRETCH", stretch)):
+        monkeypatch.setattr(ngram_model, name, value)
     rng = random.Random(7)
     follow = {w: rng.sample("abcdefghijklmnop", 3) for w in "abcdefghijklmnop"}
-    texts = [None, "", "  ", "never seen words"]
-    for _ in range(500):
+    texts = [None, "", "  ", "never seen words", "a b " * 3000, "É é\u00a0x"] + ["a copy of a text"] * 20
+    for _ in range(300):
         w = [rng.choice("abcdefghijklmnop")]
         for _ in range(rng.randrange(1, 40)):
             w.append(rng.choice(follow[w[-1]]))
         texts.append(" ".join(w).upper() if rng.random() < 0.5 else "\t".join(w))
     df = frame(spark, texts)
-    model = ngram_model.learn(df.where("doc_id % 3 > 0"))
-    seen = Counter(t for i, x in enumerate(texts) if i % 3 for t in tokens(x))
-    total, distinct = sum(seen.values()), len(seen)
-    assert (model.tokens, model.distinct) == (total, distinct)
+    counts = counted(x for i, x in enumerate(texts) if i % 3)
+    single = {g[0]: n for g, n in counts.items() if len(g) == 1}
+    total, distinct = sum(single.values()), len(single)
+    out = ngram_model.score(df, F.col("doc_id") % 3 > 0).collect()
+    assert sorted(r.key for r in out) == list(range(len(texts)))
     gain = 0.0
-    for r in ngram_model.score(df, model).collect():
+    for r in out:
         t = tokens(texts[r.key])
-        assert (r.n_tokens, r.n_known) == (len(t), sum(x in seen for x in t))
-        assert r.base_score == pytest.approx(sum(math.log10((seen[x] + 0.5) / (total + 0.5 * (distinct + 1))) for x in t))
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(t), sum(x in single for x in t), total)
+        assert r.base_score == pytest.approx(sum(math.log10((single.get(x, 0) + 0.5) / (total + 0.5 * (distinct + 1))) for x in t))
+        assert r.score == pytest.approx(sum(logs(counts, texts[r.key])))
         gain += (r.score - r.base_score) * (r.key % 3 == 0)
     assert gain > 500
 
 
-def test_weights_behind_a_state_sum_to_one(spark):
+def test_probabilities_behind_a_state_sum_to_one(spark):
     texts = ["a b a c a b", "b a b c", "c a b a", "a b c a b a"] * 3
+    histories = ["", "a", "b", "a b", "b a", "c a", "c c"]
+    words = ["a", "b", "c", "unseen"]
+    asked = [(f"{h} {w}", True) for h in histories for w in words] + [(h, False) for h in histories]
+    rows = spark.createDataFrame([(t, t, True) for t in texts] + [(t, t, False) for t, _ in asked], "doc_id string, text string, known boolean")
+    out = {r.key.key: r.score for r in ngram_model.score(rows, F.col("known"), F.struct(F.col("doc_id").alias("key"), "known")).collect() if not r.key.known}
     counts = counted(texts)
-    model = ngram_model.learn(frame(spark, texts))
-    vocabulary = ["a", "b", "c", "unseen"]
-    for history in ["", "a", "b", "a b", "b a", "c a", "c c"]:
-        rows = spark.createDataFrame([(w, f"{history} {w}") for w in vocabulary] + [("", history)], "doc_id string, text string")
-        out = {r.key: r.score for r in ngram_model.score(rows, model).collect()}
-        prefix = walked(counts, history)[:-1].sum()
-        ends = {w: walked(counts, f"{history} {w}")[:-1].sum() for w in vocabulary}
-        assert all(out[w] == pytest.approx(walked(counts, f"{history} {w}").sum()) for w in vocabulary)
-        assert sum(10 ** (ends[w] - prefix) for w in vocabulary) + 10 ** (out[""] - prefix) == pytest.approx(1)
-
-
-def counted(texts):
-    """Counts of all runs of one to three tokens."""
-    lists = [tokens(t) for t in texts]
-    return Counter(tuple(t[i : i + k]) for t in lists for k in (1, 2, 3) for i in range(len(t) - k + 1))
-
-
-def walked(counts, text):
-    """Log-probability of each token, by a walk from state to state over the n-grams seen twice."""
-    single = {g[0]: n for g, n in counts.items() if len(g) == 1}
-    arcs = {}
-    for g, n in counts.items():
-        if len(g) > 1 and n >= 2:
-            arcs.setdefault(g[:-1], {})[g[-1]] = (n - 0.5) / counts[g[:-1]]
-
-    def probability(state, word):
-        if not state:
-            return (single.get(word, 0) + 0.5) / (sum(single.values()) + 0.5 * (len(single) + 1))
-        behind = arcs.get(state, {})
-        if word in behind:
-            return behind[word]
-        left = (1 - sum(behind.values())) / (1 - sum(probability(state[1:], w) for w in behind))
-        return left * probability(state[1:], word)
-
-    t = tokens(text)
-    return np.array([math.log10(probability(tuple(t[max(0, i - 2) : i]), w)) for i, w in enumerate(t)])
-
-
-def test_ngrams_seen_twice_count_at_any_size(spark):
-    pair = ["some rare pair", "some rare pair again"]
-    texts = pair + [f"w{i % 90} x{i % 70} y{i % 110} z{i}" for i in range(60_000)]
-    few = frame(spark, [*pair, "rare pair"])
-    model = ngram_model.learn(frame(spark, texts))
-    counts = counted(texts)
-    for r in ngram_model.score(few, model).collect():
-        assert r.score == pytest.approx(walked(counts, [*pair, "rare pair"][r.key]).sum())
-        assert r.score > r.base_score + 3
-
-
-def test_rare_ngrams_are_joined(spark, monkeypatch):
-    texts = [f"the w{i % 40} of w{i % 7}" for i in range(200)] + [None]
-    df = frame(spark, texts)
-    whole = {r.key: r for r in ngram_model.score(df, ngram_model.learn(df)).collect()}
-    monkeypatch.setattr(ngram_model, "WORD_SHARE", 0.05)
-    monkeypatch.setattr(ngram_model, "GRAM_SHARE", 1.0)
-    split = {r.key: r for r in ngram_model.score(df, ngram_model.learn(df)).collect()}
-    for k, r in whole.items():
-        assert split[k].n_known == r.n_known and split[k].base_score == pytest.approx(r.base_score)
-        assert split[k].score == pytest.approx(r.score)
+    for h in histories:
+        before = sum(logs(counts, h)[:-1])
+        # The end that closes each longer text is taken off again.
+        behind = [out[f"{h} {w}"] - logs(counts, f"{h} {w}")[-1] - before for w in words] + [out[h] - before]
+        assert sum(10**x for x in behind) == pytest.approx(1)
+
+
+def test_scores_without_rows_or_learned_texts(spark):
+    df = frame(spark, ["some words", None])
+    assert ngram_model.score(df.limit(0), F.lit(True)).count() == 0
+    for r in ngram_model.score(df, F.lit(None).cast("boolean")).collect():
+        assert r.n_known == r.train_tokens == 0 and r.score == r.base_score == 0
 
 
 def test_round_trip_is_verified(spark):
