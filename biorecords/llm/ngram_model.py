@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from biorecords.llm.tokens import mix, signed, slices, words
 
@@ -25,7 +26,7 @@ _U = np.uint64
 
 ORDER = 3
 # S above: how many sightings the shorter state's opinion is worth.
-STRENGTH = 4.0
+STRENGTH = 16.0
 # Tokens of a block of texts on average, and n-grams that a range of keys has to add up.
 BLOCK_TOKENS = 2_000_000
 RANGE_GRAMS = 4_000_000
@@ -159,6 +160,6 @@ def score(docs: DataFrame, learned: Column, key: str | Column = "doc_id", text:
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("key", "text"), F.lit(blocks)))
     asked = dealt.groupBy("block").applyInArrow(_ask(ranges), "block long, range long, size long, grams binary, n binary")
     answers = asked.groupBy("range").applyInArrow(_answer, "block long, range long, size long, n binary")
-    schema = f"key {rows.schema['key'].dataType.simpleString()}, n_tokens long, n_known long, base_score double, score double"
+    schema = StructType([rows.schema["key"], *StructType.fromDDL("n_tokens long, n_known long, base_score double, score double")])
     scored = dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(walk, schema)
     return scored.select("key", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
