@@ -27,9 +27,8 @@ _U = np.uint64
 ORDER = 3
 # S above: how many sightings the shorter state's opinion is worth.
 STRENGTH = 16.0
-# Tokens of a block of texts on average, and n-grams that a range of keys has to add up.
-BLOCK_TOKENS = 2_000_000
-RANGE_GRAMS = 4_000_000
+# Bytes of text in a block on average. There are as many ranges of n-gram keys as there are blocks.
+BLOCK_BYTES = 12_000_000
 # Tokens that are turned into Python numbers at once.
 STRETCH = 1 << 16
 
@@ -42,30 +41,25 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(found.hashes(), found.bounds[1:], END), found.counts + 1
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each slice of texts has each word, in all its texts and in the learned ones."""
-    for rows in slices(batches):
-        tokens, sizes = _tokens(rows["text"])
-        learned = np.repeat(rows["learned"].to_numpy(zero_copy_only=False), sizes)
-        distinct, at = np.unique(tokens, return_inverse=True)
-        n = [pa.array(np.bincount(x, minlength=len(distinct))) for x in (at, at[learned])]
-        yield pa.RecordBatch.from_arrays([signed(distinct), *n], names=["word", "n_all", "n"])
+def _grams(tokens: np.ndarray, place: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length, the sorted keys of the distinct n-grams, the tokens at which one ends, and which one.
 
+    `place` holds the place of each token in its text. Keys have 56 bits.
+    """
+    grams = tokens
+    for k in range(ORDER):
+        if k:
+            grams = mix(np.append(_U(0), grams[:-1]) * _U(0x9E3779B97F4A7C15) + grams)
+        ends = np.flatnonzero(place >= k)
+        keys, at = np.unique(grams[ends] >> _U(8), return_inverse=True)
+        yield keys, ends, at
 
-def _grams(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted keys of the distinct n-grams of a block, and which of them ends at each token, by length.
 
-    Then which of these places hold an n-gram within one text, and the number of tokens of each text. Keys have 56 bits.
-    """
+def _block(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All tokens of a block of texts, the place of each in its text, and the number of tokens of each text."""
     parts = [_tokens(rows["text"]) for rows in slices(iter(block.select(["text"]).to_batches()))]
     tokens, sizes = (np.concatenate(x) for x in zip(*parts))
-    place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    grams = [tokens]
-    for _ in range(ORDER - 1):
-        grams.append(mix(np.append(_U(0), grams[-1][:-1]) * _U(0x9E3779B97F4A7C15) + grams[-1]))
-    whole = np.stack([place >= k for k in range(ORDER)])
-    keys, at = np.unique(np.where(whole, np.stack(grams) >> _U(8), _U(0)), return_inverse=True)
-    return keys, at.reshape(whole.shape), whole, sizes
+    return tokens, np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes), sizes
 
 
 def _pack(x: np.ndarray) -> bytes:
@@ -78,32 +72,74 @@ def _unpack(packed: bytes, n: int) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(np.int64).ravel()
 
 
+def _by_range(keys: np.ndarray, n: np.ndarray, ranges: int) -> Iterator[tuple[int, int, bytes, bytes]]:
+    """Sorted keys and their counts, packed for each range of keys: its number, its size, steps between keys, counts."""
+    cuts = np.searchsorted(keys, (np.arange(ranges + 1) * (2.0**56 / ranges)).astype(_U))
+    for i in np.flatnonzero(np.diff(cuts)):
+        part = slice(cuts[i], cuts[i + 1])
+        yield int(i), int(cuts[i + 1] - cuts[i]), _pack(np.diff(keys[part], prepend=_U(0))), _pack(n[part])
+
+
+def _received(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys and counts of all rows of a range, and where each row ends."""
+    sizes = rows["size"].to_pylist()
+    keys = np.concatenate([np.cumsum(_unpack(x.as_py(), s)) for x, s in zip(rows["grams"], sizes)])
+    return keys, np.concatenate([_unpack(x.as_py(), s) for x, s in zip(rows["n"], sizes)]), np.cumsum(sizes)
+
+
+def _table(rows: list[tuple], names: str) -> pa.Table:
+    types = [pa.binary() if x in ("grams", "n") else pa.int64() for x in names.split()]
+    return pa.table([pa.array([row[i] for row in rows], t) for i, t in enumerate(types)], names=names.split())
+
+
+def _list_words(ranges: int):
+    """For each range of keys, the distinct words of a few texts and their counts."""
+
+    def packed(held: list[np.ndarray]) -> list[pa.RecordBatch]:
+        keys, n = np.unique(np.concatenate(held), return_counts=True)
+        return _table(list(_by_range(keys, n, ranges)), "range size grams n").to_batches()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for rows in slices(batches):
+            held.append(_tokens(rows["text"])[0] >> _U(8))
+            if sum(map(len, held)) >= BLOCK_BYTES // 4:
+                yield from packed(held)
+                held = []
+        if held:
+            yield from packed(held)
+
+    return run
+
+
+def _count_words(rows: pa.Table) -> pa.Table:
+    """The number of words and of distinct words in a range of keys."""
+    keys, n, _ = _received(rows)
+    return pa.table({"total": [int(n.sum())], "distinct": [len(np.unique(keys))]})
+
+
 def _ask(ranges: int):
-    """For each range of keys, the distinct n-grams of a block and how often its learned texts have them."""
+    """For each length and range of keys, the distinct n-grams of a block and how often its learned texts have them."""
 
     def run(key: tuple, block: pa.Table) -> pa.Table:
-        keys, at, whole, sizes = _grams(block)
+        tokens, place, sizes = _block(block)
         learned = np.repeat(block["learned"].to_numpy(), sizes)
-        n = np.bincount(at[whole & learned], minlength=len(keys))
-        cuts = np.searchsorted(keys, (np.arange(ranges + 1, dtype=np.float64) * (2.0**56 / ranges)).astype(_U))
-        rows = [(i, b - a, _pack(np.diff(keys[a:b], prepend=_U(0))), _pack(n[a:b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-        columns = [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary(), pa.binary()))]
-        return pa.table([pa.array([key[0].as_py()] * len(rows), pa.int64()), *columns], names=["block", "range", "size", "grams", "n"])
+        rows = []
+        for k, (keys, ends, at) in enumerate(_grams(tokens, place)):
+            n = np.bincount(at[learned[ends]], minlength=len(keys))
+            rows += [(key[0].as_py(), k, *row) for row in _by_range(keys, n, ranges)]
+        return _table(rows, "block length range size grams n")
 
     return run
 
 
 def _answer(asked: pa.Table) -> pa.Table:
     """How often all learned texts have the n-grams that each block asks for."""
-    sizes = asked["size"].to_pylist()
-    keys, n = (np.concatenate([_unpack(x.as_py(), s) for x, s in zip(asked[c], sizes)]) for c in ("grams", "n"))
-    ends = np.cumsum(sizes)
-    # Keys came as steps from the one before; each block's begin anew.
-    keys = np.cumsum(keys)
-    keys -= np.repeat(np.append(0, keys[ends[:-1] - 1]), sizes)
+    keys, n, ends = _received(asked)
     _, at = np.unique(keys, return_inverse=True)
     total = np.bincount(at, weights=n).astype(np.int64)[at]
-    return asked.select(["block", "range", "size"]).append_column("n", pa.array([_pack(x) for x in np.split(total, ends[:-1])], pa.binary()))
+    answers = pa.array([_pack(x) for x in np.split(total, ends[:-1])], pa.binary())
+    return asked.select(["block", "length", "range", "size"]).append_column("n", answers)
 
 
 def _walk(p: np.ndarray, n: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -140,26 +176,30 @@ def score(docs: DataFrame, learned: Column, key: str | Column = "doc_id", text:
     rows = docs.select(
         (F.col(key) if isinstance(key, str) else key).alias("key"), F.col(text).alias("text"), F.coalesce(learned, F.lit(False)).alias("learned")
     )
-    counts = rows.select("text", "learned").mapInArrow(_count_words, "word long, n_all long, n long").groupBy("word").agg(F.sum("n_all").alias("n_all"), F.sum("n").alias("n"))
-    everything, total, distinct = counts.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("n_all", "n")], F.count_if(F.col("n") > 0)).first()
-    blocks, ranges = 1 + everything // BLOCK_TOKENS, 1 + everything * ORDER // RANGE_GRAMS
+    size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    blocks = 1 + size // BLOCK_BYTES
+    listed = rows.where("learned").select("text").mapInArrow(_list_words(blocks), "range long, size long, grams binary, n binary")
+    counts = listed.groupBy("range").applyInArrow(_count_words, "total long, distinct long")
+    total, distinct = counts.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("total", "distinct")]).first()
 
     def walk(block: pa.Table, answers: pa.Table) -> pa.Table:
-        answers = answers.sort_by("range")
+        answers = answers.sort_by([("length", "ascending"), ("range", "ascending")])
         counted = np.concatenate([_unpack(x.as_py(), s) for x, s in zip(answers["n"], answers["size"].to_pylist())])
-        _, at, whole, sizes = _grams(block)
-        n = np.where(whole, counted[at], 0)
+        tokens, place, sizes = _block(block)
+        n = np.zeros((ORDER, len(tokens)), np.int64)
+        for k, (keys, ends, at) in enumerate(_grams(tokens, place)):
+            n[k, ends] = counted[: len(keys)][at]
+            counted = counted[len(keys) :]
         first = np.cumsum(sizes) - sizes
-        ends = np.zeros(n.shape[1], bool)
-        ends[first + sizes - 1] = True
         root = (n[0] + 0.5) / (total + 0.5 * (distinct + 1))
-        sums = [np.add.reduceat(x, first) for x in ((n[0] > 0).astype(np.int64), np.log10(root), np.log10(_walk(root, n, ends)))]
+        found = _walk(root, n, np.append(place[1:], 0) == 0)
+        sums = [np.add.reduceat(x, first) for x in ((n[0] > 0).astype(np.int64), np.log10(root), np.log10(found))]
         return pa.table([block["key"], pa.array(sizes), *map(pa.array, sums)], names=["key", "n_tokens", "n_known", "base_score", "score"])
 
     # Both uses of the dealt texts read the same shuffle.
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("key", "text"), F.lit(blocks)))
-    asked = dealt.groupBy("block").applyInArrow(_ask(ranges), "block long, range long, size long, grams binary, n binary")
-    answers = asked.groupBy("range").applyInArrow(_answer, "block long, range long, size long, n binary")
+    asked = dealt.groupBy("block").applyInArrow(_ask(blocks), "block long, length long, range long, size long, grams binary, n binary")
+    answers = asked.groupBy("length", "range").applyInArrow(_answer, "block long, length long, range long, size long, n binary")
     schema = StructType([rows.schema["key"], *StructType.fromDDL("n_tokens long, n_known long, base_score double, score double")])
     scored = dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(walk, schema)
     return scored.select("key", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")

@@ -135,10 +135,10 @@ def logs(counts, text):
     return [math.log10(probability(counts, tuple(t[max(0, i - 2) : i]), w)) for i, w in enumerate(t)]
 
 
-@pytest.mark.parametrize("block,grams,stretch", [(2_000_000, 4_000_000, 1 << 16), (700, 900, 7)])
-def test_scores_equal_plain_counts(spark, monkeypatch, block, grams, stretch):
-    for name, value in (("BLOCK_TOKENS", block), ("RANGE_GRAMS", grams), ("STRETCH", stretch)):
-        monkeypatch.setattr(ngram_model, name, value)
+@pytest.mark.parametrize("block,stretch", [(12_000_000, 1 << 16), (3000, 7)])
+def test_scores_equal_plain_counts(spark, monkeypatch, block, stretch):
+    monkeypatch.setattr(ngram_model, "BLOCK_BYTES", block)
+    monkeypatch.setattr(ngram_model, "STRETCH", stretch)
     rng = random.Random(7)
     follow = {w: rng.sample("abcdefghijklmnop", 3) for w in "abcdefghijklmnop"}
     texts = [None, "", "  ", "never seen words", "a b " * 3000, "É é\u00a0x"] + ["a copy of a text"] * 20
