@@ -99,7 +99,7 @@ class LanguageModel:
             loss = np.maximum(0, 1 - margin[:, None, :] * self.codes[None]) @ self.trust
             order = np.sort(loss, axis=1)
             label = loss.argmin(axis=1)
-            score = 1 - order[:, 0] / np.maximum(order[:, 1], 1e-12)
+            score = np.where(order[:, 0] < order[:, 1], 1 - order[:, 0] / np.maximum(order[:, 1], 1e-12), 0.0)
         known = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False) & bool(self.languages)
         names = np.array([*self.languages, "und"], object)[np.where(known, label, len(self.languages))]
         score = np.clip(np.where(known, score, 0.0), 0, 1)

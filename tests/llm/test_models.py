@@ -42,6 +42,12 @@ def test_languages_of_held_out_texts(spark):
     assert {r.l.lang for r in df.select(identify_language(df, nothing).alias("l")).collect()} == {"und"}
 
 
+def test_equal_languages_are_ambiguous(spark):
+    df = frame(spark, ["ka to mi", "ka to mi"], lambda i: "ab"[i])
+    out = df.select(identify_language(df, learn_languages(df)).alias("l")).select("l.*").collect()
+    assert all(r.score == 0 and r.ambiguous for r in out)
+
+
 @pytest.mark.parametrize("n", [2, 3, 7, 30])
 def test_codewords_lie_apart(n):
     codes = codewords(n)
