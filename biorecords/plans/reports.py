@@ -349,25 +349,21 @@ def species_measurement_stats(spark: SparkSession, base: str) -> DataFrame:
 def term_completeness_by_dataset(spark: SparkSession, base: str) -> DataFrame:
     recs = C.records(spark, base)
     terms = [t for t in raw_terms(recs) if t != "dataset_key"]
-    long = recs.unpivot(["dataset_key"], terms, "term", "value")
-    return long.groupBy("dataset_key", "term").agg(
-        F.count(F.lit(1)).alias("records"), F.sum((~is_blank(F.col("value"))).cast("long")).alias("filled")
-    ).withColumn("share", F.col("filled") / F.col("records"))
+    filled = recs.groupBy("dataset_key").agg(F.count(F.lit(1)).alias("records"), *[F.count_if(~is_blank(F.col(t))).alias(t) for t in terms])
+    long = filled.unpivot(["dataset_key", "records"], terms, "term", "filled")
+    return long.select("dataset_key", "term", "records", "filled", (F.col("filled") / F.col("records")).alias("share"))
 
 
 def invalid_term_values(spark: SparkSession, base: str) -> DataFrame:
     d = C.with_basic(spark, base, C.records_for(spark, base, "basic"))
-    parts = []
-    for term in BASIC_TERMS:
-        code = f"{snake_upper(term)}_INVALID"
-        parts.append(
-            d.where(F.array_contains("basic.issues", code) & F.col(f"basic.{term}").isNull()).select(
-                F.lit(term).alias("field"), strip(F.col(term)).alias("value"), "dataset_key"
-            )
+    failed = [
+        F.when(
+            F.array_contains("basic.issues", f"{snake_upper(term)}_INVALID") & F.col(f"basic.{term}").isNull(),
+            F.struct(F.lit(term).alias("field"), strip(F.col(term)).alias("value")),
         )
-    u = parts[0]
-    for p in parts[1:]:
-        u = u.unionByName(p)
+        for term in BASIC_TERMS
+    ]
+    u = d.select("dataset_key", F.explode(F.array_compact(F.array(*failed))).alias("failed")).select("dataset_key", "failed.*")
     return u.groupBy("field", "value").agg(
         F.count(F.lit(1)).alias("records"), F.count_distinct("dataset_key").alias("datasets")
     )
