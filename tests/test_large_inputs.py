@@ -58,6 +58,16 @@ def test_media_row_without_identifier_is_an_issue(spark):
     assert got[2].issues == got[3].issues == [] and len(got[2]["items"]) == 1
 
 
+def test_filtered_media_items_are_sorted_once_per_record(spark):
+    ext = "array<struct<identifier:string,format:string,title:string,license:string>>"
+    rows = [(1, [(f"http://a.org/{i % 200}.png", None, None, None) for i in range(400)], None), (2, [], None)]
+    df = spark.createDataFrame(rows, f"id int, ext_multimedia {ext}, associatedMedia string")
+    found = interpret_multimedia(df).where(F.size("multimedia.items") > 0).select("id", F.explode("multimedia.items.identifier").alias("link"))
+    assert sorted((r.id, r.link) for r in found.collect()) == sorted((1, f"http://a.org/{i}.png") for i in range(200))
+    # Sorting anew for each item would make the work grow with the square of a record's links.
+    assert "true)[" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_every_stratum_is_sampled(spark):
     df = spark.range(900).select(F.col("id").cast("string"), F.when(F.col("id") < 880, "big").otherwise("small").alias("s"))
     got = {r.s: r["count"] for r in stratified_sample(df, "s", 25, seed=1, oversample=0.01).groupBy("s").count().collect()}
