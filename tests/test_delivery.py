@@ -1,8 +1,11 @@
+import glob
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from biorecords.sinks import delivery
+from biorecords.sinks.documents import BODIES_PER_GROUP, write_bulk
 
 
 def test_a_stopped_delivery_resumes_where_it_was(spark, tmp_path, monkeypatch):
@@ -30,3 +33,14 @@ def test_a_stopped_delivery_resumes_where_it_was(spark, tmp_path, monkeypatch):
     assert sorted(r.batch_id for r in delivery.acknowledged(spark, acks).collect()) == list(range(40))
     # Nothing was sent twice.
     assert {f: open(f"{folder}/{f}").read() for f in os.listdir(folder)} == {str(i): f"body {i}\n" for i in range(40)}
+
+
+def test_few_request_bodies_are_held_at_once(spark, tmp_path):
+    batches = spark.range(0, 50, 1, 1).selectExpr("id AS batch_id", "1 AS n_docs", "id AS n_bytes", "'body' AS body")
+    write_bulk(batches, f"{tmp_path}/batches")
+    stored = pq.ParquetFile(glob.glob(f"{tmp_path}/batches/*.parquet")[0]).metadata
+    assert max(stored.row_group(i).num_rows for i in range(stored.num_row_groups)) <= BODIES_PER_GROUP
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    delivery.deliver(spark.read.parquet(f"{tmp_path}/batches"), lambda body: None, f"{tmp_path}/acks")
+    assert spark.conf.get(setting) == before and delivery.acknowledged(spark, f"{tmp_path}/acks").count() == 50
