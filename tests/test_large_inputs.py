@@ -11,6 +11,7 @@ from biorecords.operators.components import connected_components
 from biorecords.operators.taxon_graph import resolve_synonyms
 from biorecords.plans.estimates import stratified_sample
 from biorecords.plans.index import change_per_id
+from biorecords.plans import reports
 from biorecords.sinks.documents import read_documents, write_documents
 
 
@@ -87,3 +88,8 @@ def test_half_committed_table_is_refused(spark, tmp_path):
     docs.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{tmp_path}/stopped")
     with pytest.raises(FileNotFoundError):
         read_documents(spark, f"{tmp_path}/stopped")
+
+
+def test_shared_media_identifiers_sorts_links_once_per_record(spark, base):
+    plan = reports.shared_media_identifiers(spark, base)._jdf.queryExecution().optimizedPlan().toString()
+    assert "sort_array(" in plan and "true)[" not in plan
