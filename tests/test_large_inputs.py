@@ -11,7 +11,7 @@ from biorecords.operators.components import connected_components
 from biorecords.operators.taxon_graph import resolve_synonyms
 from biorecords.plans.estimates import stratified_sample
 from biorecords.plans.index import change_per_id
-from biorecords.plans import reports
+from biorecords.plans import loads, reports
 from biorecords.sinks.documents import read_documents, write_documents
 
 
@@ -93,3 +93,8 @@ def test_half_committed_table_is_refused(spark, tmp_path):
 def test_shared_media_identifiers_sorts_links_once_per_record(spark, base):
     plan = reports.shared_media_identifiers(spark, base)._jdf.queryExecution().optimizedPlan().toString()
     assert "sort_array(" in plan and "true)[" not in plan
+
+
+def test_render_documents_sorts_links_once_per_record(spark, base):
+    plan = loads.render_documents(spark, base)._jdf.queryExecution().optimizedPlan().toString()
+    assert "sort_array(" in plan and "true)[" not in plan
