@@ -9,9 +9,9 @@ from biorecords.interpret.taxonomy import interpret_taxonomy
 from biorecords.operators.clusters import cluster_points
 from biorecords.operators.components import connected_components
 from biorecords.operators.taxon_graph import resolve_synonyms
+from biorecords.plans import loads, reports
 from biorecords.plans.estimates import stratified_sample
 from biorecords.plans.index import change_per_id
-from biorecords.plans import loads, reports
 from biorecords.sinks.documents import read_documents, write_documents
 
 
@@ -98,3 +98,8 @@ def test_shared_media_identifiers_sorts_links_once_per_record(spark, base):
 def test_render_documents_sorts_links_once_per_record(spark, base):
     plan = loads.render_documents(spark, base)._jdf.queryExecution().optimizedPlan().toString()
     assert "sort_array(" in plan and "true)[" not in plan
+
+
+def test_media_format_summary_sorts_links_once_per_record(spark, base):
+    plan = reports.media_format_summary(spark, base)._jdf.queryExecution().optimizedPlan().toString()
+    assert "sort_array(" in plan and "true)[" not in plan
