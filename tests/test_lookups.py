@@ -4,10 +4,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from biorecords.interpret import location, taxonomy
 from biorecords.interpret.location import interpret_location
 from biorecords.interpret.taxonomy import interpret_taxonomy
+from biorecords.operators import taxon_match
 from biorecords.operators.geocode import geocode_points
-from biorecords.operators.taxon_match import match_forms
+from biorecords.operators.taxon_match import match_forms, with_canonical_form
 
 RINGS = "array<array<struct<lon:double,lat:double>>>"
 
@@ -145,3 +147,26 @@ def test_fuzzy_matches_equal_a_comparison_with_all_species(spark):
         near = [i for i, d in away.items() if d == min(away.values()) <= 2]
         want = ("NONE", None) if not near else ("AMBIGUOUS", None) if len(near) > 1 else ("EXACT" if away[near[0]] == 0 else "FUZZY", near[0])
         assert got[form] == want, form
+
+
+def test_lookups_read_records_without_joins_made_since(spark, monkeypatch):
+    records = spark.createDataFrame([("a", "Abies alba", "1", "2")], "id string, scientificName string, decimalLatitude string, decimalLongitude string")
+    interpreted = records.join(spark.createDataFrame([("a", 1)], "_id string, aspect int"), F.col("id") == F.col("_id"), "left")
+    plans = []
+
+    def noted(df, *_, **__):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        raise InterruptedError
+
+    for module, step in ((taxonomy, "materialize"), (taxon_match, "materialize"), (location, "geocode")):
+        monkeypatch.setattr(module, step, noted)
+    for look_up in (taxonomy.taxon_lookup, location.countries_of_points):
+        with pytest.raises(InterruptedError):
+            look_up(interpreted, None)
+    assert len(plans) == 2 and not any("Join" in p for p in plans)
+
+
+def test_canonical_form_needs_the_first_two_words_only(spark):
+    names = spark.createDataFrame([(" abies alba  Mill.",), ("Abies sp. x",), (" ",), (None,)], "name string")
+    forms = with_canonical_form(names, "name", "form").collect()
+    assert [r.form for r in forms] == ["Abies alba", "Abies", None, None]
