@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from biorecords.functions.text import clean, col_or_null, issue_if, issues_of, norm, once, real_of
-from biorecords.operators.geocode import DEFAULT_CELL_DEGREES, geocode
+from biorecords.operators.geocode import DEFAULT_CELL_DEGREES, geocode, stored_index, with_country
 from biorecords.session import materialize
 
 
@@ -91,14 +91,15 @@ def interpret_location(df: DataFrame, countries: DataFrame, keep_geocoded: bool
     differing stated one is kept (COUNTRY_MISMATCH). Elevation and depth are the
     midpoint of their minimum and maximum, uncertainty must be positive.
 
-    Geocoding runs once per distinct point against the polygon index and is
-    stored in the checkpoint folder and joined back by point.
-    `points_of` names rows that have all points of `df` and are cheaper to read.
+    A polygon index that is small enough is broadcast, and each record looked up
+    where it is. With a larger one, distinct points are geocoded, stored in the
+    checkpoint folder and joined back by point; `points_of` then names rows that
+    have all points of `df` and are cheaper to read.
     With `keep_geocoded` the derived code is also kept as `geocodedCountry`.
     """
     cols = df.columns
     lookup = country_lookup(countries)
-    found = countries_of_points(df if points_of is None else points_of, countries, cell)
+    index, small = stored_index(countries, cell)
 
     def text(term: str) -> Column:
         return clean(col_or_null(term, cols))
@@ -116,12 +117,16 @@ def interpret_location(df: DataFrame, countries: DataFrame, keep_geocoded: bool
     staged = staged.withColumns(
         {"_lat": F.col("_place.lat"), "_lon": F.col("_place.lon"), "_unc": once(real_of(F.col("_unc_raw")), lambda u: F.when(u > 0, u))}
     )
+    if small:
+        not_zero = F.when((F.col("_lat") != 0) | (F.col("_lon") != 0), F.col("_lat"))
+        placed = with_country(staged.withColumn("_known_lat", not_zero), index, "_known_lat", "_lon", "_geocoded", cell)
+    else:
+        found = countries_of_points(df if points_of is None else points_of, countries, cell)
+        placed = staged.join(found, ["_lat", "_lon"], "left")
     codes = lookup.where("by_code IS NOT NULL").select(F.col("key").alias("_code_key"), F.col("by_code").alias("_by_code"))
     names = lookup.where("by_name IS NOT NULL").select(F.col("key").alias("_name_key"), F.col("by_name").alias("_by_name"))
-    joined = (
-        staged.join(found, ["_lat", "_lon"], "left")
-        .join(codes, norm(F.col("_code")) == F.col("_code_key"), "left")
-        .join(names, norm(F.col("_name")) == F.col("_name_key"), "left")
+    joined = placed.join(codes, norm(F.col("_code")) == F.col("_code_key"), "left").join(
+        names, norm(F.col("_name")) == F.col("_name_key"), "left"
     )
     by_code, by_name = F.col("_by_code"), F.col("_by_name")
     country_invalid = by_code.isNull() & (F.col("_code").isNotNull() | (F.col("_name").isNotNull() & by_name.isNull()))

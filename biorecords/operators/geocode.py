@@ -81,6 +81,25 @@ def contains(near: Column, turns: Column, x: Column, y: Column) -> Column:
     return (F.size(crossing) + F.size(F.filter(turns, lambda t: t <= y))) % 2 == 1
 
 
+def stored_index(countries: DataFrame, cell: float) -> tuple[DataFrame, bool]:
+    """The stored polygon index and whether it is small enough to be broadcast."""
+    index = materialize(polygon_index(countries, cell))
+    size = index.agg(F.coalesce(F.sum(F.size("near") + F.size("turns") + 1), F.lit(0))).first()[0]
+    return index, size <= MAX_BROADCAST_EDGES
+
+
+def with_country(df: DataFrame, index: DataFrame, lat: str, lon: str, out: str, cell: float = DEFAULT_CELL_DEGREES) -> DataFrame:
+    """Add `out`, the least country code whose polygon contains each row's point, NULL for none.
+
+    For a small polygon index: it is broadcast with one row per grid cell, so that the rows of `df` stay where they are.
+    """
+    x, y = F.col(lon), F.col(lat)
+    cells = index.groupBy("_cx", "_cy").agg(F.collect_list(F.struct("_code", "near", "turns")).alias("_polygons"))
+    found = df.withColumns({"_cx": _cell(x, cell), "_cy": _cell(y, cell)}).join(F.broadcast(cells), ["_cx", "_cy"], "left")
+    around = F.filter("_polygons", lambda p: contains(p["near"], p["turns"], x, y))
+    return found.withColumn(out, F.array_min(F.transform(around, lambda p: p["_code"]))).drop("_cx", "_cy", "_polygons")
+
+
 def geocode(points: DataFrame, countries: DataFrame, lat: str, lon: str, keys: list[str],
             out: str = "countryCode", cell: float = DEFAULT_CELL_DEGREES) -> DataFrame:
     """`(*keys, out)`: the least country code whose polygon contains each point; points in none are absent.
@@ -88,11 +107,10 @@ def geocode(points: DataFrame, countries: DataFrame, lat: str, lon: str, keys: l
     `points` holds the key columns and the `lat`/`lon` doubles. The polygon index is stored, and its size is checked before it is
     broadcast; beyond the limit both sides are shuffled on the cell instead.
     """
-    index = materialize(polygon_index(countries, cell))
-    size = index.agg(F.coalesce(F.sum(F.size("near") + F.size("turns") + 1), F.lit(0))).first()[0]
+    index, small = stored_index(countries, cell)
     x, y = F.col(lon), F.col(lat)
     keyed = points.select(*dict.fromkeys([*keys, lat, lon])).withColumns({"_cx": _cell(x, cell), "_cy": _cell(y, cell)})
-    hits = keyed.join(F.broadcast(index) if size <= MAX_BROADCAST_EDGES else index, ["_cx", "_cy"])
+    hits = keyed.join(F.broadcast(index) if small else index, ["_cx", "_cy"])
     return hits.where(contains(F.col("near"), F.col("turns"), x, y)).groupBy(*keys).agg(F.min("_code").alias(out))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from biorecords.interpret import location, taxonomy
 from biorecords.interpret.location import interpret_location
 from biorecords.interpret.taxonomy import interpret_taxonomy
-from biorecords.operators import taxon_match
+from biorecords.operators import geocode, taxon_match
 from biorecords.operators.geocode import geocode_points
 from biorecords.operators.taxon_match import match_forms, with_canonical_form
 
@@ -170,3 +170,19 @@ def test_canonical_form_needs_the_first_two_words_only(spark):
     names = spark.createDataFrame([(" abies alba  Mill.",), ("Abies sp. x",), (" ",), (None,)], "name string")
     forms = with_canonical_form(names, "name", "form").collect()
     assert [r.form for r in forms] == ["Abies alba", "Abies", None, None]
+
+
+def test_records_are_located_in_place_while_the_polygon_index_is_small(spark, monkeypatch):
+    places = [("1", "1"), ("5", "5"), ("0", "0"), ("-0.0", "0"), ("10", "5"), ("30", "30"), ("95", "120"), (None, None)]
+    df = spark.createDataFrame([(str(i), *p) for i, p in enumerate(places)], "id string, decimalLatitude string, decimalLongitude string")
+
+    def located():
+        return {r.id: r.location for r in interpret_location(df, _countries(spark)).collect()}
+
+    monkeypatch.setattr(geocode, "MAX_BROADCAST_EDGES", 0)
+    by_distinct_points = located()
+    monkeypatch.undo()
+    monkeypatch.setattr(location, "geocode", None)
+    in_place = located()
+    assert in_place == by_distinct_points
+    assert [in_place[str(i)].countryCode for i in range(len(places))] == ["AA", "CC", None, None, "BB", None, None, None]
